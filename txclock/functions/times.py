@@ -42,3 +42,9 @@ def truncate_to_ms(col: Column | str) -> Column:
 
 def add_ms(col: Column | str, ms: int) -> Column:
     return F.timestamp_add("MILLISECOND", F.lit(ms), _c(col))
+
+
+def truncate_to(col: Column | str, unit_micros: int) -> Column:
+    """Cut a TIMESTAMP_NTZ down to a whole unit (e.g. 3_600_000_000 for an hour)."""
+    c = _c(col)
+    return F.timestamp_add("MICROSECOND", -F.pmod(epoch_micros(c), F.lit(unit_micros)), c)

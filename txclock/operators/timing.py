@@ -133,7 +133,7 @@ def timing_steps(sightings: DataFrame, heads: DataFrame, inclusions: DataFrame,
 
 def build_timing(sightings: DataFrame, heads: DataFrame, inclusions: DataFrame,
                  backlog: int | DataFrame, margin: int = DEFAULT_MARGIN,
-                 bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+                 bucket_width: int = DEFAULT_BUCKET_WIDTH, keep_source: bool = False) -> DataFrame:
     """The timing table: one row per (run_id, hash) of a mined transaction.
 
     ``sightings`` are valid, de-duplicated sightings; ``inclusions`` decoded body
@@ -141,6 +141,8 @@ def build_timing(sightings: DataFrame, heads: DataFrame, inclusions: DataFrame,
     Lit rows first seen before any head get both numbers but no row. The delay
     is taken from full-precision times before both are cut to milliseconds.
     Among repeated dark inclusions of a hash, the lowest inclusion number wins.
+    ``keep_source`` adds the winning inclusion's head ``inclusion_seq``, array
+    position ``inclusion_pos`` and full-precision ``head_seen_at``.
     """
     steps = timing_steps(sightings, heads, inclusions, bucket_width)
     first, kept = steps["first"], steps["kept"]
@@ -159,9 +161,12 @@ def build_timing(sightings: DataFrame, heads: DataFrame, inclusions: DataFrame,
     t = t.filter(F.col("arrival_block").isNotNull())
     w = Window.partitionBy("run_id", "hash").orderBy("inclusion_index")
     t = t.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1)
-    return t.select(
+    extra = [F.col("seq").alias("inclusion_seq"), F.col("pos").alias("inclusion_pos"),
+             F.col("seen_at").alias("head_seen_at")] if keep_source else []
+    out = t.select(
         "run_id", "hash", "block_number", "tx_index", "gas", "gas_price",
         truncate_to_ms("arrival_time").alias("arrival_time"),
         truncate_to_ms("seen_at").alias("inclusion_time"),
         "is_warm", "is_dark", F.col("delay_ms").cast("long").alias("delay_ms"),
-        "arrival_index", "inclusion_index", "arrival_block").select(*TIMING_COLUMNS)
+        "arrival_index", "inclusion_index", "arrival_block", *extra)
+    return out.select(*TIMING_COLUMNS, *[c for c in out.columns if c not in TIMING_COLUMNS])
