@@ -153,6 +153,12 @@ def build_timing(sightings: DataFrame, heads: DataFrame, inclusions: DataFrame,
     keyed = numbered.withColumn("_ev_seq", F.coalesce("arrival_seq", "seq")).withColumn(
         "_ev_pos", F.when(F.col("is_dark"), F.col("pos")).otherwise(F.lit(-1)))
     t = keyed.join(arrivals, ["run_id", "hash", "_ev_seq", "_ev_pos"])
+    return finish_timing(t, backlog, margin, keep_source)
+
+
+def finish_timing(t: DataFrame, backlog: int | DataFrame, margin: int, keep_source: bool = False) -> DataFrame:
+    """From numbered kept inclusions (with arrival_index and inclusion_index) to timing rows:
+    warm flag, delay, drop of unanchored rows, lowest inclusion number per (run_id, hash)."""
     t, threshold = _threshold(t, backlog, margin)
     t = t.withColumn("is_warm", F.when(F.col("is_dark"), F.col("arrival_index") >= threshold)
                      .otherwise(F.col("arrival_index") > threshold))
