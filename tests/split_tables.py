@@ -17,10 +17,11 @@ def split_by(spark: SparkSession, tables_dir: str, out_dir: str, name: str, orde
     if lo is None:
         df.write.parquet(os.path.join(out_dir, name + ".parquet", "part-0"))
         return
+    os.makedirs(os.path.join(out_dir, name + ".parquet"), exist_ok=True)
     width = (hi - lo) // parts + 1
     for i in range(parts):
         chunk = df.filter((F.col(order_col) >= lo + i * width) & (F.col(order_col) < lo + (i + 1) * width))
-        target = os.path.join(out_dir, name + ".parquet", f"chunk-{i:04d}")
+        target = os.path.join(out_dir, "_staging", name, f"chunk-{i:04d}")
         chunk.coalesce(1).write.parquet(target)
         for f in os.listdir(target):
             if f.endswith(".parquet"):

@@ -5,8 +5,9 @@ run would pull every row of the run into one task, so both helpers cut the
 ``seq`` axis into fixed-width buckets, do the ordered work inside each bucket
 (one task per bucket), and stitch buckets together with a tiny per-bucket
 table: running sums of counts for numbering, the last value of earlier
-buckets for the as-of lookup. The shuffle feeding the per-bucket window is
-reused for the per-bucket summary, so the input is computed and moved once.
+buckets for the as-of lookup. The per-bucket summary is a partial aggregate
+of the input itself (one row per bucket leaves each task), so it never waits
+on the sorted window.
 """
 
 from __future__ import annotations
@@ -37,7 +38,7 @@ def number_in_order(df: DataFrame, index_col: str, run_col: str = "run_id",
     local = keyed.withColumn(
         "_local", F.row_number().over(
             Window.partitionBy(run_col, "_bucket").orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])))
-    counts = local.groupBy(run_col, "_bucket").agg(F.max("_local").alias("_n"))
+    counts = keyed.groupBy(run_col, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(run_col).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(run_col, "_bucket",
                             F.coalesce(F.sum("_n").over(before), F.lit(0)).cast("long").alias("_offset"))
@@ -64,7 +65,7 @@ def last_value_before(rows: DataFrame, marks: DataFrame, value_col: str, out_col
             .rowsBetween(Window.unboundedPreceding, -1))
     filled = u.withColumn("_prev", F.last("_v", ignorenulls=True).over(w_in))
     is_mark = F.col("_is_row") == 0
-    per_bucket = filled.groupBy(run_col, "_bucket").agg(
+    per_bucket = u.groupBy(run_col, "_bucket").agg(
         F.max(F.when(is_mark, F.struct(F.col(seq_col).alias("s"), F.col("_v").alias("v")))).alias("_last"))
     w_seed = Window.partitionBy(run_col).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     seeds = per_bucket.select(run_col, "_bucket",

@@ -145,7 +145,13 @@ def build_timing(sightings: DataFrame, heads: DataFrame, inclusions: DataFrame,
     position ``inclusion_pos`` and full-precision ``head_seen_at``.
     """
     steps = timing_steps(sightings, heads, inclusions, bucket_width)
-    first, kept = steps["first"], steps["kept"]
+    return timing_from_kept(steps["first"], steps["kept"], backlog, margin, bucket_width, keep_source)
+
+
+def timing_from_kept(first: DataFrame, kept: DataFrame, backlog: int | DataFrame,
+                     margin: int = DEFAULT_MARGIN, bucket_width: int = DEFAULT_BUCKET_WIDTH,
+                     keep_source: bool = False) -> DataFrame:
+    """Number arrivals and inclusions and finish the timing rows from kept inclusions."""
     numbered = inclusion_numbering(kept, bucket_width)
     arrivals = arrival_numbering(first, kept, bucket_width).select(
         "run_id", "hash", F.col("seq").alias("_ev_seq"),

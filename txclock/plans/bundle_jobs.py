@@ -27,11 +27,11 @@ def poll_ingest_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bundle_members(c: Captures) -> DataFrame:
-    return fd.first_poll_members(bf.flatten_bundle_txs(c.polls, with_poll=True))
+    return c.members
 
 
 def bundle_blocks(c: Captures) -> DataFrame:
-    return fd.first_poll_blocks(bf.flatten_bundle_blocks(c.polls))
+    return c.bundle_blocks
 
 
 def ingest_bundle_feed(spark: SparkSession, tables_dir: str, members_path: str | None = None,
@@ -86,8 +86,7 @@ def bundle_within_n(spark: SparkSession, tables_dir: str, n: int = 1) -> DataFra
 
 
 def bundles_table(spark: SparkSession, tables_dir: str, n: int = 1) -> DataFrame:
-    m, t = _members_timing(spark, tables_dir)
-    return bd.build_bundles(m, t, n)
+    return Captures(spark, tables_dir).bundles(n)
 
 
 def refresh_bundles(spark: SparkSession, tables_dir: str, out_path: str | None = None, n: int = 1) -> DataFrame:
@@ -105,8 +104,7 @@ def mev_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _browse(spark, tables_dir, cls):
     c = Captures(spark, tables_dir)
-    m, t = bundle_members(c), c.timing()
-    return rp.browse_class(bd.build_bundles(m, t, 1), m, t, cls)
+    return rp.browse_class(c.bundles(1), c.members, c.timing(), cls)
 
 
 def browse_sandwiches(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -128,8 +126,7 @@ def latest_bundle_blocks(spark: SparkSession, tables_dir: str, k: int = 3) -> Da
 def mev_report_by_miner(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run and block miner: bundles by class (the four classes add up to total)."""
     c = Captures(spark, tables_dir)
-    m, t = bundle_members(c), c.timing()
-    b = bd.build_bundles(m, t, 1)
+    b = c.bundles(1)
     miners = bundle_blocks(c).select("block_number", "miner")
     j = b.join(miners, "block_number", "left")
     cls = F.col("mev_class")

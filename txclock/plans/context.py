@@ -13,8 +13,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txclock.operators import bundles as bd
+from txclock.operators import feed as fd
 from txclock.operators import timing as tm
 from txclock.operators.ordering import DEFAULT_BUCKET_WIDTH
+from txclock.session import materialize
 from txclock.sources import bundle_feed as bf
 from txclock.sources.captures import (body_entry_rejects, decode_block_inclusions, parse_sightings)
 from txclock.sources.tables import read_table
@@ -34,6 +37,7 @@ class Captures:
         self.backlog = backlog
         self.margin = margin
         self.bucket_width = bucket_width
+        self._bundles: dict[int, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.tables_dir, name)
@@ -67,24 +71,23 @@ class Captures:
         return decode_block_inclusions(self.heads, self.bodies)
 
     @cached_property
-    def steps(self) -> dict[str, DataFrame]:
-        return tm.timing_steps(self.sightings, self.heads, self.inclusions, self.bucket_width)
+    def first_blocks(self) -> DataFrame:
+        """First sightings with their arrival block: one row per (run, hash), computed once."""
+        fs = tm.first_sightings(self.sightings)
+        return materialize(tm.arrival_blocks(fs, self.heads, self.bucket_width))
 
     @property
     def first(self) -> DataFrame:
-        return self.steps["first"]
-
-    @property
-    def first_blocks(self) -> DataFrame:
-        return self.steps["first_blocks"]
+        return self.first_blocks.drop("arrival_block")
 
     @property
     def matched(self) -> DataFrame:
-        return self.steps["matched"]
+        return tm.match_arrivals(self.inclusions, self.first_blocks)
 
-    @property
+    @cached_property
     def kept(self) -> DataFrame:
-        return self.steps["kept"]
+        """Kept inclusions with their lit/dark verdict, computed once."""
+        return materialize(tm.first_inclusions(self.matched))
 
     @cached_property
     def startup_backlog(self) -> DataFrame:
@@ -96,8 +99,16 @@ class Captures:
         return self.startup_backlog.select("run_id", F.col("backlog_hashes").alias("backlog"))
 
     def timing(self, keep_source: bool = False) -> DataFrame:
-        return tm.build_timing(self.sightings, self.heads, self.inclusions, self.backlog_param(),
-                               self.margin, self.bucket_width, keep_source=keep_source)
+        if keep_source:
+            return self._timing_with_source
+        return self._timing_with_source.drop("inclusion_seq", "inclusion_pos", "head_seen_at")
+
+    @cached_property
+    def _timing_with_source(self) -> DataFrame:
+        """The timing table (plus each row's head seq and time), computed once."""
+        t = tm.timing_from_kept(self.first, self.kept, self.backlog_param(), self.margin,
+                                self.bucket_width, keep_source=True)
+        return materialize(t)
 
     # bundle feed
 
@@ -108,3 +119,17 @@ class Captures:
     @cached_property
     def feed_rejects(self) -> DataFrame:
         return bf.bundle_feed_rejects(self.polls)
+
+    @cached_property
+    def members(self) -> DataFrame:
+        """Bundle members, one per hash, first poll wins; computed once."""
+        return materialize(fd.first_poll_members(bf.flatten_bundle_txs(self.polls, with_poll=True)))
+
+    @cached_property
+    def bundle_blocks(self) -> DataFrame:
+        return fd.first_poll_blocks(bf.flatten_bundle_blocks(self.polls))
+
+    def bundles(self, n: int = 1) -> DataFrame:
+        if n not in self._bundles:
+            self._bundles[n] = materialize(bd.build_bundles(self.members, self.timing(), n))
+        return self._bundles[n]
