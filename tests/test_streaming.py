@@ -81,3 +81,11 @@ def test_sighting_match_equals_brute_force(spark, data_dir, scratch_dir):
                     (~lit).alias("is_dark"),
                     F.when(lit, ms_between("first_seen_at", "seen_at")).otherwise(F.lit(0)).cast("long"))
     assert canon(got.collect()) == canon(want.collect())
+
+
+def test_refresh_stream_equals_batch(spark, data_dir, scratch_dir):
+    from txclock.plans import stream_jobs
+    src = os.path.join(data_dir, "sf0.001")
+    got = stream_jobs.stream_refresh_bundles(spark, src, os.path.join(scratch_dir, "w"), n=1)
+    want = bundle_jobs.refresh_bundles(spark, src)
+    assert canon(got.collect()) == canon(want.collect())

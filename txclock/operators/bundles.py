@@ -67,14 +67,14 @@ def timing_runs(timing: DataFrame) -> DataFrame:
     return timing.select("run_id").distinct()
 
 
-def _per_run_bundles(members: DataFrame, timing: DataFrame) -> DataFrame:
+def _per_run_bundles(members: DataFrame, timing: DataFrame, runs: DataFrame | None = None) -> DataFrame:
     """Every (run, bundle) pair: each run with timing rows sees every bundle.
 
     This product is the shape of the result itself (one row per run and
     bundle). The run side is the number of observer runs; Spark sizes it at
     run time and broadcasts it when small.
     """
-    return bundle_sizes(members).crossJoin(timing_runs(timing))
+    return bundle_sizes(members).crossJoin(runs if runs is not None else timing_runs(timing))
 
 
 def _key_match(left: DataFrame, right: DataFrame, extra: list[str]) -> Column:
@@ -94,15 +94,16 @@ def classify(not_dark: Column, min_delay: Column, first_dark: Column, last_dark:
             .otherwise(F.lit("other")))
 
 
-def build_bundles(members: DataFrame, timing: DataFrame, n: int = 1) -> DataFrame:
+def build_bundles(members: DataFrame, timing: DataFrame, n: int = 1, runs: DataFrame | None = None) -> DataFrame:
     """One row per run with timing rows and per bundle: features and ``mev_class``.
 
     End positions are member indexes 0 and tx_count - 1, not the lowest and
     highest present. The within-n test ignores warmth and uses the timing
-    row's block; a bundle with no matched member is within n.
+    row's block; a bundle with no matched member is within n. ``runs`` (run_id)
+    overrides the runs taken from ``timing``.
     """
     feats = _matched(members, timing).groupBy("run_id", *KEY).agg(*_feature_aggs(n))
-    base = _per_run_bundles(members, timing)
+    base = _per_run_bundles(members, timing, runs)
     j = base.join(feats, _key_match(base, feats, ["run_id"]), "left")
     first = F.coalesce(feats["is_first_dark"], F.lit(False))
     last = F.coalesce(feats["is_last_dark"], F.lit(False))
