@@ -43,3 +43,11 @@ def approx_delay_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def observer_dark_disagreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     return an.observer_dark_disagreement(_timing(spark, tables_dir))
+
+
+def inclusion_delay_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out public transactions with their block delay and the model's prediction."""
+    from txclock.operators.delay_model import delay_features, fit_and_predict
+    c = Captures(spark, tables_dir)
+    feats = delay_features(c.timing(), c.heads, c.first_blocks, c.startup_backlog)
+    return fit_and_predict(feats)
