@@ -55,6 +55,7 @@ CASES = {
     "miner_bundle_rewards": (bundle_jobs.miner_bundle_rewards, bundle_sql.MINER_BUNDLE_REWARDS_SQL),
     "top_bundle_targets": (bundle_jobs.top_bundle_targets, bundle_sql.TOP_BUNDLE_TARGETS_SQL),
     "bundle_feed_revisions": (bundle_jobs.bundle_feed_revisions, bundle_sql.BUNDLE_FEED_REVISIONS_SQL),
+    "dark_share_by_miner": (bundle_jobs.dark_share_by_miner, bundle_sql.DARK_SHARE_BY_MINER_SQL),
     "import_timing_archive": (archive_jobs.import_timing_archive, archive_sql.IMPORT_TIMING_ARCHIVE_SQL),
     "archive_delay_distribution": (archive_jobs.archive_delay_distribution,
                                    archive_sql.ARCHIVE_DELAY_DISTRIBUTION_SQL),

@@ -36,3 +36,10 @@ def test_times_cut_to_ms_after_delay(spark):
     t = build_timing(s, h, i, backlog=2, margin=0).filter(F.col("hash") == "f").first()
     assert t["arrival_time"] == at(26000)
     assert t["delay_ms"] == 10999
+
+
+def test_order_by_arrival(spark):
+    from txclock.operators.ordering import order_by_arrival
+    s, h, i = timing_frames(spark)
+    t = order_by_arrival(build_timing(s, h, i, backlog=2, margin=0))
+    assert [r.arrival_index for r in t.collect()] == [1, 2, 3, 4, 6, 9, 10]

@@ -73,3 +73,8 @@ def last_value_before(rows: DataFrame, marks: DataFrame, value_col: str, out_col
     return (filled.filter(~is_mark).join(seeds, [run_col, "_bucket"])
             .withColumn(out_col, F.coalesce("_prev", "_seed"))
             .select(*row_cols, out_col))
+
+
+def order_by_arrival(df: DataFrame) -> DataFrame:
+    """Rows sorted by arrival number (a range-partitioned, distributed sort)."""
+    return df.orderBy("arrival_index")

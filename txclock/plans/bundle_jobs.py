@@ -167,3 +167,15 @@ def bundle_feed_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
              .select("poll_seq", F.col("block_pos").cast("int").alias("block_pos"),
                      F.coalesce(F.size("b.transactions"), F.lit(0)).alias("member_count")))
     return fd.feed_revisions(blocks.join(sizes, ["poll_seq", "block_pos"]))
+
+
+def dark_share_by_miner(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run and bundle-block miner: timed transactions in their blocks and the share
+    that bypassed the public mempool, to see which miners carry private order flow."""
+    c = Captures(spark, tables_dir)
+    blocks = c.bundle_blocks.select("block_number", "miner")
+    t = c.timing().select("run_id", "block_number", "is_dark").join(blocks, "block_number")
+    return t.groupBy("run_id", "miner").agg(
+        F.count_distinct("block_number").alias("block_count"), F.count(F.lit(1)).alias("tx_count"),
+        F.count_if("is_dark").alias("dark_count")).withColumn(
+        "dark_share", F.col("dark_count") / F.col("tx_count"))

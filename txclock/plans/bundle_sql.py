@@ -218,3 +218,9 @@ FROM per_poll p GROUP BY p.block_number
 HAVING count(DISTINCT members) > 1
     OR (SELECT count(DISTINCT miner_reward) FROM fb x WHERE x.block_number = p.block_number) > 1
 """
+
+DARK_SHARE_BY_MINER_SQL = BUNDLE_CTES + """
+SELECT t.run_id, k.miner, count(DISTINCT t.block_number) AS block_count, count(*) AS tx_count,
+       count(*) FILTER (WHERE t.is_dark) AS dark_count, (count(*) FILTER (WHERE t.is_dark)) / count(*) AS dark_share
+FROM timing t JOIN blk k ON k.block_number = t.block_number GROUP BY ALL
+"""
