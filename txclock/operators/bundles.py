@@ -27,8 +27,13 @@ def bundle_sizes(members: DataFrame) -> DataFrame:
 
 
 def _with_size(members: DataFrame) -> DataFrame:
-    w = Window.partitionBy(*KEY)
-    return members.withColumn("tx_count", F.count(F.lit(1)).over(w))
+    """Each member with its bundle's size. The count is a partial aggregate joined
+    back (null keys match null keys), so a hot bundle key never becomes one
+    sorting task; AQE can split the skewed side of the join."""
+    sizes = bundle_sizes(members).select(*[F.col(c).alias(f"_s_{c}") for c in KEY], "tx_count")
+    cond = (F.col("block_number").eqNullSafe(F.col("_s_block_number"))
+            & F.col("bundle").eqNullSafe(F.col("_s_bundle")))
+    return members.join(sizes, cond).drop("_s_block_number", "_s_bundle")
 
 
 def _matched(members: DataFrame, timing: DataFrame) -> DataFrame:
