@@ -16,7 +16,7 @@ from txclock.functions import is_valid_hash
 from txclock.schemas import BUNDLE_BLOCK_COLUMNS, BUNDLE_TX_COLUMNS
 
 
-def _first_by_key(df: DataFrame, key: str, order: list[str], payload: list[str]) -> DataFrame:
+def first_by_key(df: DataFrame, key: str, order: list[str], payload: list[str]) -> DataFrame:
     """Pick one row per ``key``: the smallest ``order`` tuple. One aggregate over a
     sortable struct, so repeats collapse map-side before the shuffle on the key."""
     best = df.groupBy(key).agg(F.min(F.struct(
@@ -28,7 +28,7 @@ def _first_by_key(df: DataFrame, key: str, order: list[str], payload: list[str])
 def first_poll_members(txs: DataFrame) -> DataFrame:
     """One member row per valid hash over all runs (``txs`` carries poll columns)."""
     valid = txs.filter(is_valid_hash("hash"))
-    return _first_by_key(valid, "hash", ["polled_at", "run_id", "poll_seq", "block_pos", "tx_pos"],
+    return first_by_key(valid, "hash", ["polled_at", "run_id", "poll_seq", "block_pos", "tx_pos"],
                          BUNDLE_TX_COLUMNS[1:]).select(*BUNDLE_TX_COLUMNS)
 
 
@@ -36,7 +36,7 @@ def first_poll_blocks(blocks: DataFrame) -> DataFrame:
     """One block row per numeric height over all runs; ``bundle_count`` is never filled."""
     keyed = blocks.filter(F.col("block_number").isNotNull())
     payload = ["miner_reward", "miner", "coinbase_transfer", "gas_used", "gas_price"]
-    out = _first_by_key(keyed, "block_number", ["polled_at", "run_id", "poll_seq", "block_pos"], payload)
+    out = first_by_key(keyed, "block_number", ["polled_at", "run_id", "poll_seq", "block_pos"], payload)
     return out.withColumn("bundle_count", F.lit(None).cast("long")).select(*BUNDLE_BLOCK_COLUMNS)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txclock.operators import reports as rp
-from txclock.operators.feed import _first_by_key
+from txclock.operators.feed import first_by_key
 from txclock.plans.context import Captures
 from txclock.schemas import TIMING_COLUMNS
 from txclock.sinks import insert_if_absent, read_stored
@@ -29,7 +29,7 @@ def import_timing_archive(spark: SparkSession, tables_dir: str, out_path: str |
 
 def merge_candidates(new_timing: DataFrame) -> DataFrame:
     """One new row per hash across runs: earliest inclusion, then lowest run, then index."""
-    return _first_by_key(new_timing, "hash", ["inclusion_time", "run_id", "inclusion_index"],
+    return first_by_key(new_timing, "hash", ["inclusion_time", "run_id", "inclusion_index"],
                          [c for c in TIMING_COLUMNS if c != "hash"]).select("hash", *[c for c in TIMING_COLUMNS if c != "hash"])
 
 

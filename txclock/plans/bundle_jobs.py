@@ -144,7 +144,7 @@ def miner_bundle_rewards(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_bundle_targets(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    """The ``k`` contracts most called by bundle members.
+    """The ``k`` addresses most called by bundle members (routers and other on-chain programs).
 
     One router can be the target of ~40% of members, so members are first
     counted per (address, bundle) and only those partial counts meet per

@@ -86,7 +86,7 @@ class Captures:
 
     @cached_property
     def kept(self) -> DataFrame:
-        """Kept inclusions with their lit/dark verdict, computed once."""
+        """Kept inclusions with their lit or dark flag, computed once."""
         return materialize(tm.first_inclusions(self.matched))
 
     @cached_property
