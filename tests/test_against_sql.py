@@ -64,6 +64,9 @@ CASES = {
                                     archive_sql.ARCHIVE_MEMPOOL_DELAY_STATS_SQL),
     "load_legacy_order": (archive_jobs.load_legacy_order, archive_sql.LOAD_LEGACY_ORDER_SQL),
     "reorder_bitmap": (archive_jobs.reorder_bitmap, archive_sql.REORDER_BITMAP_SQL),
+    "merge_timing_rows": (archive_jobs.merge_timing_rows, archive_sql.MERGE_TIMING_ROWS_SQL),
+    "quarantine_rejects": (archive_jobs.quarantine_rejects, archive_sql.QUARANTINE_REJECTS_SQL),
+    "delay_by_gas_price_band": (report_jobs.delay_by_gas_price_band, timing_sql.DELAY_BY_GAS_PRICE_BAND_SQL),
 }
 
 SCALES = os.environ.get("TXCLOCK_SQL_SCALES", "sf0.01,odd").split(",")

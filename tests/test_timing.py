@@ -43,3 +43,14 @@ def test_order_by_arrival(spark):
     s, h, i = timing_frames(spark)
     t = order_by_arrival(build_timing(s, h, i, backlog=2, margin=0))
     assert [r.arrival_index for r in t.collect()] == [1, 2, 3, 4, 6, 9, 10]
+
+
+def test_gas_price_band_is_exact_at_powers_of_two(spark):
+    from decimal import Decimal
+
+    from txclock.operators.analytics import gas_price_band
+    cases = [(2 ** 5 * 10 ** 9, 5), (2 ** 5 * 10 ** 9 - 1, 4), (10 ** 9, 0), (10 ** 9 - 1, -1), (1, -30),
+             (2 ** 34 * 10 ** 9, 34), (18446744073709551615, 34), (0, None), (None, None)]
+    df = spark.createDataFrame([(Decimal(v) if v is not None else None,) for v, _ in cases], "gp decimal(38,0)")
+    got = [r.b for r in df.select(gas_price_band(df.gp).alias("b")).collect()]
+    assert got == [b for _, b in cases]

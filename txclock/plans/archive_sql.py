@@ -64,3 +64,60 @@ mv AS (
 )
 SELECT c.x, c.y, mv.value FROM cells c LEFT JOIN mv USING (x, y)
 """
+
+
+def _with_timing(body: str) -> str:
+    from txclock.plans.timing_sql import TIMING_CTES
+    return TIMING_CTES + "," + ARCHIVE_CTES.replace("WITH typed AS", "typed AS", 1) + body
+
+
+MERGE_TIMING_ROWS_SQL = _with_timing("""
+, stored AS (
+  SELECT hash, CAST(NULL AS VARCHAR) AS run_id, block_number, tx_index, gas, gas_price, arrival_time,
+         inclusion_time, is_warm, is_dark, delay_ms, arrival_index, inclusion_index, arrival_block FROM arch),
+fresh AS (
+  SELECT hash, run_id, block_number, tx_index, gas, gas_price, arrival_time, inclusion_time, is_warm, is_dark,
+         delay_ms, arrival_index, inclusion_index, arrival_block
+  FROM (SELECT timing.*, row_number() OVER (PARTITION BY hash ORDER BY inclusion_time, run_id, inclusion_index) AS rn
+        FROM timing) WHERE rn = 1)
+SELECT * FROM stored
+UNION ALL
+SELECT * FROM fresh WHERE hash NOT IN (SELECT hash FROM stored)
+""")
+
+
+def _quarantine() -> str:
+    from txclock.plans.bundle_sql import FEED_CTES, _field, _num
+    from txclock.plans.timing_sql import TIMING_CTES
+    legacy = LEGACY_CTES.replace("WITH d AS", "d AS", 1)
+    return TIMING_CTES + "," + FEED_CTES + "," + legacy + """
+, rej AS (
+  SELECT 'mempool_sightings' AS source, run_id AS origin, seq AS ref_id, CAST(NULL AS INTEGER) AS item,
+         CAST(NULL AS INTEGER) AS sub_item, 'bad_hash' AS reason
+  FROM mempool_sightings WHERE NOT coalesce(regexp_full_match(lower(hash), '0x[0-9a-f]{64}'), false)
+  UNION ALL
+  SELECT 'block_bodies', run_id, seq, pos, NULL,
+    CASE WHEN NOT coalesce(regexp_full_match(lower(t.hash), '0x[0-9a-f]{64}'), false) THEN 'bad_hash'
+         ELSE 'bad_quantity' END
+  FROM ent
+  WHERE NOT coalesce(regexp_full_match(lower(t.hash), '0x[0-9a-f]{64}'), false)
+     OR NOT (coalesce(regexp_full_match(t.transactionIndex, '0x[0-9a-fA-F]{1,16}'), false)
+             AND coalesce(regexp_full_match(t.gas, '0x[0-9a-fA-F]{1,16}'), false)
+             AND coalesce(regexp_full_match(t.gasPrice, '0x[0-9a-fA-F]{1,16}'), false))
+  UNION ALL
+  SELECT 'bundle_polls', run_id, poll_seq, NULL, NULL, reason FROM pp WHERE reason IS NOT NULL
+  UNION ALL
+  SELECT 'bundle_polls', run_id, poll_seq, block_pos, NULL, 'bad_block_number' FROM fb WHERE block_number IS NULL
+  UNION ALL
+  SELECT 'bundle_polls', run_id, poll_seq, block_pos, tx_pos, 'bad_hash' FROM ft
+  WHERE NOT coalesce(regexp_full_match(hash, '0x[0-9a-f]{64}'), false)
+  UNION ALL
+  SELECT 'legacy_lines', file, line_no, NULL, NULL,
+    CASE WHEN n <> 8 THEN 'field_count' ELSE 'bad_index' END
+  FROM p WHERE n <> 8 OR arrival_index IS NULL OR inclusion_index IS NULL
+)
+SELECT DISTINCT * FROM rej
+"""
+
+
+QUARANTINE_REJECTS_SQL = _quarantine()

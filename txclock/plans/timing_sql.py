@@ -273,3 +273,22 @@ SELECT hash, count(*) AS run_count, count(*) FILTER (WHERE is_dark) AS dark_runs
 FROM timing GROUP BY hash
 HAVING count(*) FILTER (WHERE is_dark) > 0 AND count(*) FILTER (WHERE is_dark) < count(*)
 """
+
+DELAY_BY_GAS_PRICE_BAND_SQL = TIMING_CTES + """
+, q AS (
+  SELECT *, CAST(floor(log2(CAST(gas_price AS DOUBLE) / 1e9)) AS INTEGER) AS est
+  FROM timing WHERE is_warm AND NOT is_dark AND delay_ms > 0 AND arrival_block > 0
+),
+fits AS (
+  SELECT *,
+    CASE WHEN est + 10 >= 0 THEN CAST(1953125 AS HUGEINT) * CAST(pow(2, est + 10) AS HUGEINT) <= CAST(gas_price AS HUGEINT)
+         ELSE CAST(gas_price AS HUGEINT) * CAST(pow(2, -(est + 10)) AS HUGEINT) >= 1953125 END AS up,
+    CASE WHEN est + 9 >= 0 THEN CAST(1953125 AS HUGEINT) * CAST(pow(2, est + 9) AS HUGEINT) <= CAST(gas_price AS HUGEINT)
+         ELSE CAST(gas_price AS HUGEINT) * CAST(pow(2, -(est + 9)) AS HUGEINT) >= 1953125 END AS here
+  FROM q
+)
+SELECT run_id,
+  CASE WHEN gas_price IS NULL OR gas_price <= 0 THEN NULL WHEN up THEN est + 1 WHEN here THEN est ELSE est - 1 END AS band,
+  count(*) AS tx_count, avg(delay_ms) AS avg_delay_ms, avg(block_number - arrival_block) AS avg_delay_blocks
+FROM fits GROUP BY ALL
+"""
