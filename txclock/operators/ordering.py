@@ -27,12 +27,14 @@ def _bucket(seq: Column, width: int) -> Column:
 
 def number_in_order(df: DataFrame, index_col: str, run_col: str = "run_id",
                     order_cols: tuple[str, ...] = ("seq", "pos"), seq_col: str = "seq",
-                    bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+                    bucket_width: int = DEFAULT_BUCKET_WIDTH, broadcast_summary: bool = False) -> DataFrame:
     """Add a zero-based, gap-free ``index_col`` per run, in ``order_cols`` order.
 
     ``seq_col`` must be the leading order column so that bucket order agrees
     with row order. Ties beyond ``order_cols`` are not expected (they would
-    get an arbitrary order).
+    get an arbitrary order). ``broadcast_summary`` forces a broadcast of the
+    per-bucket table; set it only when the bucket count has been checked
+    (plans without adaptive execution, such as streaming micro-batches).
     """
     keyed = df.withColumn("_bucket", _bucket(F.col(seq_col), bucket_width))
     local = keyed.withColumn(
@@ -42,6 +44,8 @@ def number_in_order(df: DataFrame, index_col: str, run_col: str = "run_id",
     before = Window.partitionBy(run_col).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(run_col, "_bucket",
                             F.coalesce(F.sum("_n").over(before), F.lit(0)).cast("long").alias("_offset"))
+    if broadcast_summary:
+        offsets = F.broadcast(offsets)
     return (local.join(offsets, [run_col, "_bucket"])
             .withColumn(index_col, (F.col("_offset") + F.col("_local") - 1).cast("long"))
             .drop("_bucket", "_local", "_offset"))
@@ -49,7 +53,7 @@ def number_in_order(df: DataFrame, index_col: str, run_col: str = "run_id",
 
 def last_value_before(rows: DataFrame, marks: DataFrame, value_col: str, out_col: str,
                       run_col: str = "run_id", seq_col: str = "seq",
-                      bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+                      bucket_width: int = DEFAULT_BUCKET_WIDTH, broadcast_summary: bool = False) -> DataFrame:
     """Backward as-of lookup: for each row, ``value_col`` of the mark with the
     largest ``seq`` strictly below the row's ``seq`` in the same run (null if none).
 
@@ -70,6 +74,8 @@ def last_value_before(rows: DataFrame, marks: DataFrame, value_col: str, out_col
     w_seed = Window.partitionBy(run_col).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     seeds = per_bucket.select(run_col, "_bucket",
                               F.last(F.col("_last.v"), ignorenulls=True).over(w_seed).alias("_seed"))
+    if broadcast_summary:
+        seeds = F.broadcast(seeds)
     return (filled.filter(~is_mark).join(seeds, [run_col, "_bucket"])
             .withColumn(out_col, F.coalesce("_prev", "_seed"))
             .select(*row_cols, out_col))

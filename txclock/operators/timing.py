@@ -113,10 +113,13 @@ def startup_backlog(first: DataFrame, heads: DataFrame) -> DataFrame:
                     F.coalesce("backlog_hashes", F.lit(0)).cast("long").alias("backlog_hashes")))
 
 
-def _threshold(df: DataFrame, backlog: int | DataFrame, margin: int) -> tuple[DataFrame, Column]:
+def _threshold(df: DataFrame, backlog: int | DataFrame, margin: int,
+               broadcast_runs: bool = False) -> tuple[DataFrame, Column]:
     """T = backlog + margin, from a number or from a per-run (run_id, backlog) table."""
     if isinstance(backlog, DataFrame):
         per_run = backlog.select("run_id", F.col("backlog").cast("long").alias("_backlog"))
+        if broadcast_runs:
+            per_run = F.broadcast(per_run)
         return df.join(per_run, "run_id", "left"), F.coalesce(F.col("_backlog"), F.lit(0)) + F.lit(margin)
     return df, F.lit(int(backlog) + int(margin))
 
@@ -162,10 +165,11 @@ def timing_from_kept(first: DataFrame, kept: DataFrame, backlog: int | DataFrame
     return finish_timing(t, backlog, margin, keep_source)
 
 
-def finish_timing(t: DataFrame, backlog: int | DataFrame, margin: int, keep_source: bool = False) -> DataFrame:
+def finish_timing(t: DataFrame, backlog: int | DataFrame, margin: int, keep_source: bool = False,
+                  broadcast_runs: bool = False) -> DataFrame:
     """From numbered kept inclusions (with arrival_index and inclusion_index) to timing rows:
     warm flag, delay, drop of unanchored rows, lowest inclusion number per (run_id, hash)."""
-    t, threshold = _threshold(t, backlog, margin)
+    t, threshold = _threshold(t, backlog, margin, broadcast_runs)
     t = t.withColumn("is_warm", F.when(F.col("is_dark"), F.col("arrival_index") >= threshold)
                      .otherwise(F.col("arrival_index") > threshold))
     t = t.withColumn("delay_ms", F.when(F.col("is_dark"), F.lit(0).cast("long"))

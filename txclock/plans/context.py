@@ -28,6 +28,9 @@ class Captures:
 
     ``backlog`` is the start-up backlog of the timing rules; when None, each
     run's measured backlog (hashes first seen before its first head) is used.
+    Frames reused by several steps are computed once: the timing table is
+    checkpointed into the shared checkpoint folder (cutting its lineage), the
+    smaller intermediates are cached until ``release()``.
     """
 
     def __init__(self, spark: SparkSession, tables_dir: str, backlog: int | None = None,
@@ -39,6 +42,14 @@ class Captures:
         self.bucket_width = bucket_width
         self._bundles: dict[int, DataFrame] = {}
 
+    def release(self) -> None:
+        """Drop the cached intermediates of this folder's jobs."""
+        for name in ("first_blocks", "kept", "members"):
+            if name in self.__dict__:
+                self.__dict__[name].unpersist()
+        for df in self._bundles.values():
+            df.unpersist()
+
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.tables_dir, name)
 
@@ -74,7 +85,7 @@ class Captures:
     def first_blocks(self) -> DataFrame:
         """First sightings with their arrival block: one row per (run, hash), computed once."""
         fs = tm.first_sightings(self.sightings)
-        return materialize(tm.arrival_blocks(fs, self.heads, self.bucket_width))
+        return materialize(tm.arrival_blocks(fs, self.heads, self.bucket_width), cut_lineage=False)
 
     @property
     def first(self) -> DataFrame:
@@ -87,7 +98,7 @@ class Captures:
     @cached_property
     def kept(self) -> DataFrame:
         """Kept inclusions with their lit or dark flag, computed once."""
-        return materialize(tm.first_inclusions(self.matched))
+        return materialize(tm.first_inclusions(self.matched), cut_lineage=False)
 
     @cached_property
     def startup_backlog(self) -> DataFrame:
@@ -123,7 +134,8 @@ class Captures:
     @cached_property
     def members(self) -> DataFrame:
         """Bundle members, one per hash, first poll wins; computed once."""
-        return materialize(fd.first_poll_members(bf.flatten_bundle_txs(self.polls, with_poll=True)))
+        return materialize(fd.first_poll_members(bf.flatten_bundle_txs(self.polls, with_poll=True)),
+                           cut_lineage=False)
 
     @cached_property
     def bundle_blocks(self) -> DataFrame:
@@ -131,5 +143,5 @@ class Captures:
 
     def bundles(self, n: int = 1) -> DataFrame:
         if n not in self._bundles:
-            self._bundles[n] = materialize(bd.build_bundles(self.members, self.timing(), n))
+            self._bundles[n] = materialize(bd.build_bundles(self.members, self.timing(), n), cut_lineage=False)
         return self._bundles[n]

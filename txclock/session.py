@@ -52,20 +52,20 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/txclock-{name}-{uuid.uuid4().hex}"
 
 
-def materialize(df):
-    """Compute ``df`` once and cut its lineage, for frames that several steps reuse.
+def materialize(df, cut_lineage: bool = True):
+    """Compute ``df`` once for frames that several steps reuse.
 
-    With a checkpoint folder configured (the cluster's shared
-    ``spark.checkpoint.dir``), the rows are written there, so losing an
-    executor does not force recomputing the whole upstream plan. Without one
-    the frame is cached (memory, spilling to disk) and recomputed from its
-    lineage if a block is lost.
+    With ``cut_lineage`` and a checkpoint folder configured (the cluster's
+    shared ``spark.checkpoint.dir``), the rows are written there, so losing an
+    executor does not force recomputing the whole upstream plan. Otherwise the
+    frame is cached (memory, spilling to disk) and a lost block is recomputed
+    from its lineage.
     """
     from pyspark import StorageLevel
 
     spark = df.sparkSession
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if root:
+    if root and cut_lineage:
         if not spark.sparkContext.getCheckpointDir():
             spark.sparkContext.setCheckpointDir(root)
         return df.checkpoint(eager=True)

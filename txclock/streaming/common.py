@@ -23,6 +23,17 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str,
     return reader.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet*")
 
 
+# Largest row count a micro-batch job broadcasts after counting it. Micro-batch
+# plans run without adaptive execution, so small per-run or per-bucket tables
+# are broadcast explicitly, and only after their size has been checked.
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_checked(df: DataFrame, rows_bound: int) -> DataFrame:
+    """Broadcast ``df`` when ``rows_bound`` (a proven upper bound of its rows) is small."""
+    return F.broadcast(df) if rows_bound <= MAX_BROADCAST_ROWS else df
+
+
 class BatchState:
     """Parquet state tables under ``root``, one partition per batch id."""
 
