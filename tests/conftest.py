@@ -10,6 +10,7 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="txclock-tests-")
     session = (SparkSession.builder.master("local[4]").appName("txclock-tests")
                .config("spark.sql.shuffle.partitions", "8")
+               .config("spark.driver.memory", "4g")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.ui.enabled", "false")
@@ -31,3 +32,10 @@ def scratch_dir():
 def data_dir():
     root = os.environ["TEST_DATA_DIR"]
     return root
+
+
+@pytest.fixture(autouse=True)
+def _drop_cached_frames(request):
+    yield
+    if "spark" in request.fixturenames:
+        request.getfixturevalue("spark").catalog.clearCache()
