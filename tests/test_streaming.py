@@ -89,3 +89,12 @@ def test_refresh_stream_equals_batch(spark, data_dir, scratch_dir):
     got = stream_jobs.stream_refresh_bundles(spark, src, os.path.join(scratch_dir, "w"), n=1)
     want = bundle_jobs.refresh_bundles(spark, src)
     assert canon(got.collect()) == canon(want.collect())
+
+
+def test_timing_stream_equals_batch_on_dirty_tables(spark, data_dir, scratch_dir):
+    src = os.path.join(data_dir, "odd")
+    parts = os.path.join(scratch_dir, "parts")
+    _split(spark, src, parts, FEEDS, 3)
+    got = run_timing_stream(spark, parts, os.path.join(scratch_dir, "w"), margin=0)
+    want = timing_jobs.timing_table(spark, src, margin=0)
+    assert canon(got.collect()) == canon(want.collect())
