@@ -6,10 +6,11 @@ an inverted index. Two relations between sets then save most comparisons:
 * An index list is cut into two blocks by the position that the shingle has in
   its sets. Late entries leave too few further shingles to reach the threshold
   among themselves, so a late block is skipped unless early entries join it.
-* Sets that are very similar get their answers from one of them, the head. A
-  set is compared with the heads first. Jaccard distance obeys the triangle
-  inequality, so the similarities of two sets to one head bound their own, and
-  only pairs that this bound leaves open are compared themselves.
+* Sets that resemble each other get their answers from one of them, the head of
+  their family. Each set is compared with heads first. A member that is linked
+  to its head has its answer; only the others are compared with the rest of the
+  family, block against block, and only pairs of different groups with other
+  families.
 """
 
 from __future__ import annotations
@@ -24,11 +25,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txclock.llm.components import connected_components
-from txclock.llm.text import WordHashes, as_long, column_bytes, shingle_set
+from txclock.llm.text import WordHashes, as_long, column_bytes, shingle_set, with_ids
 from txclock.session import materialize
 
 FREQUENCY_CELLS = 1 << 20
-SLICE = 1 << 14
+BLOCK = 256
 
 
 def _sets(batch: pa.RecordBatch, words: WordHashes, width: int) -> Iterator[np.ndarray]:
@@ -37,10 +38,11 @@ def _sets(batch: pa.RecordBatch, words: WordHashes, width: int) -> Iterator[np.n
 
 
 def frequency_classes(docs: DataFrame, width: int) -> np.ndarray:
-    """For each of 2^20 hash cells, the binary logarithm of its shingle count.
+    """For each of 2^20 hash cells, the binary logarithm of its count of frequent shingles.
 
     Any common order of shingles gives a right prefix filter; this one puts
-    frequent shingles last. The array has 1 MB whatever the corpus holds.
+    frequent shingles last. A task reports the cells that stand out among its
+    own, so little is moved, and the array has 1 MB whatever the corpus holds.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, counts = WordHashes(), np.zeros(FREQUENCY_CELLS, np.int64)
@@ -48,49 +50,52 @@ def frequency_classes(docs: DataFrame, width: int) -> np.ndarray:
             held = [np.empty(0, np.uint64), *_sets(batch, words, width)]
             cells = (np.concatenate(held) >> np.uint64(44)).astype(np.int64)
             counts += np.bincount(cells, minlength=FREQUENCY_CELLS)
-        cells = np.flatnonzero(counts)
+        cells = np.flatnonzero(counts > 8 + 3 * counts.mean())
         yield pa.RecordBatch.from_pydict({"cell": cells, "n": counts[cells]})
 
     counted = docs.select("text").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
-    slices = counted.groupBy((F.col("cell") / SLICE).cast("int").alias("slice")).agg(
-        F.collect_list((F.col("cell") % SLICE).cast("int")).alias("cells"),
-        F.collect_list(F.log2("n").cast("byte")).alias("classes"))
     classes = np.zeros(FREQUENCY_CELLS, np.uint8)
-    for row in slices.toLocalIterator():
-        classes[row["slice"] * SLICE + np.array(row["cells"], np.int64)] = row["classes"]
+    for row in counted.select("cell", F.log2("n").cast("int").alias("class")).toLocalIterator():
+        classes[row["cell"]] = row["class"]
     return classes
 
 
-def shingle_prefixes(docs: DataFrame, threshold: float, width: int) -> DataFrame:
-    """Per document: set size, a 128-bit key of the whole set, and its rarest shingles.
+def set_summaries(docs: DataFrame, threshold: float, width: int) -> DataFrame:
+    """Per document: set size n, set id, bitmap and the rarest shingles.
 
-    A set of n shingles can only reach the threshold with a set that shares one
-    of its n - ceil(threshold * n) + 1 rarest shingles.
+    Equal sets have the same id, a 64-bit hash. The bitmap has at least two
+    bits for each shingle. A set of n shingles can only reach the threshold
+    with a set that shares one of its n - ceil(threshold * n) + 1 rarest ones.
+    Of equal sets in a task, one brings its shingles to the index.
     """
-    spark = docs.sparkSession
-    classes = spark.sparkContext.broadcast(frequency_classes(docs, width))
+    classes = docs.sparkSession.sparkContext.broadcast(frequency_classes(docs, width))
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, order = WordHashes(), classes.value
+        words, order, seen = WordHashes(), classes.value, set()
         for batch in batches:
-            sizes, keys, prefixes = [], [], []
+            sizes, ids, bitmaps, prefixes = [], [], [], []
             for shingles in _sets(batch, words, width):
-                n = len(shingles)
-                kept = n - int(np.ceil(threshold * n - 1e-9)) + 1 if n else 0
+                n, key = len(shingles), xxhash.xxh3_64_intdigest(shingles.tobytes())
+                kept = n - math.ceil(threshold * n - 1e-9) + 1 if n and key not in seen else 0
+                seen.add(key)
                 rank = (order[(shingles >> np.uint64(44)).astype(np.int64)].astype(np.uint64) << np.uint64(56)) | (
                     shingles >> np.uint64(8))
                 sizes.append(n)
-                keys.append(xxhash.xxh3_128_digest(shingles.tobytes()))
+                ids.append(key)
+                bits = np.zeros(8 << max(0, (n // 4).bit_length()), bool)
+                bits[(shingles & np.uint64(len(bits) - 1)).astype(np.int64)] = True
+                bitmaps.append(np.packbits(bits, bitorder="little").tobytes() if kept else b"")
                 prefixes.append(as_long(shingles[np.argsort(rank, kind="stable")[:kept]]))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int32()), pa.array(keys, pa.binary()),
-                 pa.array(prefixes, pa.list_(pa.int64()))], ["doc_id", "n", "key", "prefix"])
+                [batch.column("doc_id"), pa.array(sizes, pa.int32()), pa.array(as_long(np.array(ids, np.uint64))),
+                 pa.array(bitmaps, pa.binary()), pa.array(prefixes, pa.list_(pa.int64()))],
+                ["doc_id", "n", "id", "bitmap", "prefix"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        summarise, "doc_id long, n int, key binary, prefix array<long>")
+        summarise, "doc_id long, n int, id long, bitmap binary, prefix array<long>")
 
 
-def index_lists(sets: DataFrame, threshold: float) -> DataFrame:
+def index_lists(summaries: DataFrame, threshold: float) -> DataFrame:
     """Entries (token, id, n, pos) of the inverted index that can belong to a similar pair.
 
     A pair meets at its first common shingle, after which a set has n - pos
@@ -101,7 +106,7 @@ def index_lists(sets: DataFrame, threshold: float) -> DataFrame:
     """
     share = threshold / (1 + threshold)
     late = (F.col("n") - F.col("pos") < 2 * share * F.col("n") - 1e-6).alias("late")
-    entries = sets.select("id", "n", F.posexplode("prefix").alias("pos", "token")).select("token", late, "id", "n", "pos")
+    entries = summaries.select("id", "n", F.posexplode("prefix").alias("pos", "token")).select("token", late, "id", "n", "pos")
 
     def useful(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Filter a partition sorted by token and block; one entry waits for the next batch."""
@@ -113,6 +118,10 @@ def index_lists(sets: DataFrame, threshold: float) -> DataFrame:
             token, is_late = table.column("token").to_numpy(), table.column("late").to_numpy().copy()
             if held is not None:
                 is_late[0] = list_is_late
+            ids = table.column("id").to_numpy()
+            repeated = np.concatenate([[False], (token[1:] == token[:-1]) & (ids[1:] == ids[:-1])])
+            if repeated.any():
+                table, token, is_late = table.filter(pa.array(~repeated)), token[~repeated], is_late[~repeated]
             same = token[1:] == token[:-1]
             begins = np.maximum.accumulate(np.where(np.concatenate([[True], ~same]), np.arange(len(token)), 0))
             keep = (np.concatenate([[has_twin], same]) | np.concatenate([same, [False]])) & ~is_late[begins]
@@ -123,7 +132,7 @@ def index_lists(sets: DataFrame, threshold: float) -> DataFrame:
         if held is not None and has_twin and not list_is_late:
             yield held
 
-    return (entries.repartition("token").sortWithinPartitions("token", "late")
+    return (entries.repartition("token").sortWithinPartitions("token", "late", "id")
             .mapInArrow(useful, "token long, late boolean, id long, n int, pos int").drop("late"))
 
 
@@ -135,25 +144,97 @@ def _reachable(threshold: float, left: str, right: str):
     return rest >= share * (n_left + n_right) - 1e-6
 
 
+def possible_pairs(pairs: DataFrame, summaries: DataFrame, threshold: float) -> DataFrame:
+    """Drop pairs (a, b) whose bitmaps prove that they stay below the threshold.
+
+    A bit that only one set has stands for a shingle that the other lacks.
+    """
+    def test(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = []
+            for n, m, x, y in zip(*(batch.column(c).to_pylist() for c in ("n", "m", "x", "y")), strict=True):
+                x, y = np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)
+                size = min(len(x), len(y))
+                x, y = (np.bitwise_or.reduce(z.reshape(-1, size), axis=0) for z in (x, y))
+                common = min(n - np.bitwise_count(x & ~y).sum(), m - np.bitwise_count(y & ~x).sum())
+                keep.append(common >= threshold * (n + m - common) - 1e-6)
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    known = summaries.where(F.length("bitmap") > 0).select("id", "n", "bitmap").dropDuplicates(["id"])
+    return (pairs.join(known.toDF("a", "n", "x"), "a").join(known.toDF("b", "m", "y"), "b")
+            .mapInArrow(test, "a long, b long"))
+
+
 def similarities(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Add the shared and joint set size to pairs (a, b); `sets` has (id, shingles)."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            common, union = [], []
+            common, joint = [], []
             for x, y in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist(), strict=True):
                 x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
                 common.append(len(np.intersect1d(x, y, assume_unique=True)))
-                union.append(len(x) + len(y) - common[-1])
+                joint.append(len(x) + len(y) - common[-1])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("a"), batch.column("b"), pa.array(common, pa.int64()), pa.array(union, pa.int64())],
+                [batch.column("a"), batch.column("b"), pa.array(common, pa.int64()), pa.array(joint, pa.int64())],
                 ["a", "b", "common", "joint"])
 
-    left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("x"))
-    right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("y"))
-    return (pairs.select("a", "b").join(left, "a").join(right, "b")
+    return (pairs.select("a", "b").join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
             .mapInArrow(compare, "a long, b long, common long, joint long"))
 
 
+def block_links(blocks: DataFrame, threshold_percent: int) -> DataFrame:
+    """Links between two blocks of sets, for each set of the left one at most one per right block.
+
+    `blocks` has arrays `left` and `right` of (id, shingles). One link is
+    enough, as the sets of the right block belong to one group already or are
+    on the left side of another pair of blocks.
+    """
+    def packed(sets: list[dict]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        held = [np.frombuffer(x["shingles"], np.uint64) for x in sets]
+        sizes = np.array([len(x) for x in held])
+        return np.concatenate(held), np.repeat(np.arange(len(held)), sizes), sizes
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for left, right in zip(batch.column("left").to_pylist(), batch.column("right").to_pylist(), strict=True):
+                (x, of_x, n), (y, of_y, m) = packed(left), packed(right)
+                shared = np.intersect1d(x, y)
+                common = np.zeros((len(n), len(m)), np.float32)
+                for start in range(0, len(shared), 4096):
+                    part = shared[start:start + 4096]
+                    held = []
+                    for values, owner, size in ((x, of_x, len(n)), (y, of_y, len(m))):
+                        at = np.minimum(np.searchsorted(part, values), len(part) - 1)
+                        hit, matrix = part[at] == values, np.zeros((size, len(part)), np.float32)
+                        matrix[owner[hit], at[hit]] = 1
+                        held.append(matrix)
+                    common += held[0] @ held[1].T
+                linked = common * 100 >= (n[:, None] + m[None, :] - common) * threshold_percent
+                ids, others = np.array([z["id"] for z in left]), np.array([z["id"] for z in right])
+                yield from (pa.RecordBatch.from_pydict({"a": ids[i], "b": others[j]}) for i, j in _spanning(linked))
+
+    return blocks.select("left", "right").mapInArrow(compare, "a long, b long")
+
+
+def _spanning(linked: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Of a matrix of links, enough to connect what it connects."""
+    rows, columns = np.nonzero(linked)
+    parent = list(range(sum(linked.shape)))
+
+    def root(x: int) -> int:
+        while parent[x] != x:
+            parent[x] = x = parent[parent[x]]
+        return x
+
+    kept = []
+    for k, (i, j) in enumerate(zip(rows.tolist(), columns.tolist(), strict=True)):
+        i, j = root(i), root(linked.shape[0] + j)
+        if i != j:
+            parent[i] = j
+            kept.append(k)
+    yield rows[kept], columns[kept]
+
+
 def similar_documents(docs: DataFrame, threshold_percent: int = 75, width: int = 5) -> DataFrame:
     """Group documents that are linked by word-shingle similarity.
 
@@ -161,71 +242,76 @@ def similar_documents(docs: DataFrame, threshold_percent: int = 75, width: int =
     when 100 * |common shingles| >= threshold_percent * |all their shingles|.
     Returns (doc_id, n_shingles, component_id): the smallest doc_id reachable
     by links. A null, empty or blank text has no shingles and links with
-    nothing; rows without a doc_id are left out; an id given twice is one
-    document with two texts, each with its own row.
+    nothing; rows without a doc_id are left out; a repeated row gives a
+    repeated result.
     """
     threshold = threshold_percent / 100
     docs = docs.select("doc_id", "text").where("doc_id is not null")
-    summaries = materialize(shingle_prefixes(docs, threshold, width))
-    heads = summaries.where("n > 0").groupBy("key").agg(F.min("doc_id").alias("id"))
-    members = materialize(summaries.select("doc_id", "n", "key").join(heads, "key", "left")
-                          .select("doc_id", F.col("n").cast("long").alias("n_shingles"),
-                                  F.coalesce("id", "doc_id").alias("id")))
-    distinct_sets = (summaries.join(heads, (summaries.doc_id == heads.id) & (summaries.key == heads.key))
-                     .select("id", "n", "prefix"))
-    lists = materialize(index_lists(distinct_sets, threshold))
-
-    # each list entry against the first set of about its size in its list
-    band = F.floor(F.log("n") / -math.log(threshold)).alias("band") if threshold < 1 else F.col("n").alias("band")
-    banded = lists.select("token", "id", band)
-    firsts = banded.groupBy("token", "band").agg(F.min("id").alias("a"))
-    head_pairs = materialize(banded.join(firsts, ["token", "band"]).where("a != id")
-                             .select("a", F.col("id").alias("b")).distinct())
-
-    words_of = docs.join(lists.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    sets = materialize(words_of.mapInArrow(_packed_sets(width), "id long, shingles binary"))
+    summaries = materialize(set_summaries(docs, threshold, width))
+    lists = materialize(index_lists(summaries, threshold))
+
+    # a list's head is the set that most lists hold: edited copies have shingles of their own
+    degrees = lists.groupBy("id").agg(F.count("*").alias("degree"))
+    firsts = lists.select("token", "id").join(degrees, "id").groupBy("token").agg(
+        F.max(F.struct("degree", "id"))["id"].alias("a"))
+    to_heads = lists.join(firsts, "token").where("a != id").select("a", F.col("id").alias("b")).distinct()
+    family_floor = 2 * threshold - 1
+    head_pairs = materialize(possible_pairs(to_heads, summaries, max(family_floor, 0.1)))
+    sets = materialize(_needed_sets(docs, summaries, head_pairs, width))
     is_link = F.col("common") * 100 >= F.col("joint") * threshold_percent
     compared = materialize(similarities(head_pairs, sets))
     links = compared.where(is_link).select("a", "b")
-    groups = materialize(connected_components(links))
-
-    # every set's head: the linked set of its lists that it resembles most
-    closeness = (F.col("common") / F.col("joint")).alias("s")
-    to_head = compared.where(is_link).groupBy("b").agg(
-        F.max(F.struct(closeness, F.col("a").alias("head"))).alias("m")).select(F.col("b").alias("id"), "m.head", "m.s")
-    entries = (lists.join(to_head, "id", "left").join(groups.withColumnRenamed("node", "id"), "id", "left")
-               .select("token", "id", "n", "pos", F.coalesce("head", "id").alias("head"),
-                       F.coalesce("s", F.lit(1.0)).alias("s"), F.coalesce("component", "id").alias("component")))
+    groups = materialize(connected_components(links)).withColumnRenamed("node", "id")
+
+    # the family of a set is that of the head it resembles most
+    closeness = F.col("common") / F.col("joint")
+    families = compared.where(closeness >= family_floor).groupBy("b").agg(
+        F.max(F.struct(closeness.alias("s"), "a"))["a"].alias("family")).withColumnRenamed("b", "id")
+    placed = families.join(groups, "id", "left").select("id", "family", F.coalesce("component", "id").alias("component"))
+    placed = materialize(placed.join(groups.toDF("family", "main"), "family", "left")
+                         .withColumn("waits", F.col("component") != F.coalesce("main", "family")))
+    waiting = placed.where("waits").groupBy("family").agg(F.count("*").alias("waiting"))
+    counts = placed.groupBy("family").agg(F.count("*").alias("members")).join(waiting, "family")
+    members = placed.join(counts, "family").join(sets, "id").withColumn(
+        "block", F.pmod(F.hash("id"), F.ceil(F.col("members") / BLOCK).cast("int")))
+    packed = members.groupBy("family", "block", "waits").agg(F.collect_list(F.struct("id", "shingles")).alias("sets"))
+    packed = materialize(packed)
+    blocks = packed.where("waits").select("family", F.col("sets").alias("left")).join(
+        packed.select("family", F.col("sets").alias("right")), "family")
+    links = materialize(links.union(block_links(blocks, threshold_percent)))
+    groups = materialize(connected_components(links)).withColumnRenamed("node", "id")
+
+    # what is left are pairs of different groups and families that share a list
+    entries = (lists.join(groups, "id", "left").join(families, "id", "left")
+               .select("token", "id", "n", "pos", F.coalesce("component", "id").alias("component"),
+                       F.coalesce("family", "id").alias("family")))
     several = entries.groupBy("token").agg(F.min("component").alias("x"), F.max("component").alias("y"))
     entries = materialize(entries.join(several.where("x < y").select("token"), "token"))
-
-    # sets against the heads of other groups in their lists, then what the bound leaves open
-    list_heads = entries.groupBy("token", "head", "component").agg(F.min("n").alias("low"), F.max("n").alias("high"))
-    e, h = entries.alias("e"), list_heads.alias("h")
-    sizes_fit = (F.col("e.n") >= threshold * F.col("h.low") - 1e-6) & (F.col("h.high") >= threshold * F.col("e.n") - 1e-6)
-    across = e.join(h, (F.col("e.token") == F.col("h.token")) & (F.col("e.component") != F.col("h.component")) & sizes_fit)
-    to_heads = materialize(similarities(
-        across.select(F.col("h.head").alias("a"), F.col("e.id").alias("b")).distinct(), sets))
-    # a linked set resembles its head by the threshold or more, which bounds what can still be open
-    near_heads = to_heads.select(F.col("a").alias("head"), F.col("b").alias("id"), closeness.alias("t")).where(
-        F.col("t") >= 2 * threshold - 1 - 1e-9)
-    left = entries.drop("head", "s").join(near_heads, "id").alias("l")
-    right = entries.where("id != head").alias("r")
-    still_open = ((F.col("l.token") == F.col("r.token")) & (F.col("l.head") == F.col("r.head"))
-                  & (F.col("l.component") != F.col("r.component")) & _reachable(threshold, "l", "r")
-                  & (F.abs(F.col("r.s") - F.col("l.t")) <= 1 - threshold + 1e-9))
-    open_pairs = left.join(right, still_open).select(
-        F.least("l.id", "r.id").alias("a"), F.greatest("l.id", "r.id").alias("b")).distinct()
-    more = to_heads.union(similarities(open_pairs, sets)).where(is_link).select("a", "b")
-    merged = connected_components(links.union(more))
-    return (members.join(merged.withColumnRenamed("node", "id"), "id", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component", "id").alias("component_id")))
-
-
-def _packed_sets(width: int):
+    across = ((F.col("l.token") == F.col("r.token")) & (F.col("l.component") < F.col("r.component"))
+              & (F.col("l.family") != F.col("r.family")) & _reachable(threshold, "l", "r"))
+    open_pairs = entries.alias("l").join(entries.alias("r"), across).select(
+        F.col("l.id").alias("a"), F.col("r.id").alias("b")).distinct()
+    open_pairs = materialize(possible_pairs(open_pairs, summaries, threshold))
+    more = similarities(open_pairs, _needed_sets(docs, summaries, open_pairs, width)).where(is_link).select("a", "b")
+    groups = materialize(connected_components(links.union(more))).withColumnRenamed("node", "id")
+
+    grouped = summaries.where("n > 0").select("doc_id", "id").join(groups, "id", "left").select(
+        "doc_id", "id", F.coalesce("component", "id").alias("component"))
+    smallest = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    labels = grouped.join(smallest, "component").select("id", "component_id").distinct()
+    return summaries.join(labels, "id", "left").select(
+        "doc_id", F.col("n").cast("long").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def _needed_sets(docs: DataFrame, summaries: DataFrame, pairs: DataFrame, width: int) -> DataFrame:
+    """The shingle sets (id, shingles) of all that occur in pairs (a, b), one for each id."""
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordHashes()
         for batch in batches:
             packed = [s.tobytes() for s in _sets(batch, words, width)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(packed, pa.binary())], ["id", "shingles"])
-    return pack
+            keys = np.array([xxhash.xxh3_64_intdigest(s) for s in packed], np.uint64)
+            yield pa.RecordBatch.from_arrays([pa.array(as_long(keys)), pa.array(packed, pa.binary())], ["id", "shingles"])
+
+    ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+    wanted = summaries.where("n > 0").join(ids, "id", "left_semi").groupBy("id").agg(F.min("doc_id").alias("doc_id"))
+    return with_ids(docs, wanted.select("doc_id")).mapInArrow(pack, "id long, shingles binary").join(ids, "id", "left_semi")

@@ -9,9 +9,12 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 MULTIPLIER = 0x9E3779B97F4A7C13
 REMEMBERED_WORDS = 500_000
+BROADCAST_IDS = 2_000_000
 
 
 class WordHashes(dict):
@@ -70,3 +73,13 @@ def column_bytes(batch: pa.RecordBatch, name: str) -> list[bytes]:
 def as_long(values: np.ndarray) -> np.ndarray:
     """The same 64 bits as Spark's signed long."""
     return values.view(np.int64)
+
+
+def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose doc_id is in `ids`.
+
+    Up to two million ids (16 MB) go to every executor, so that texts stay
+    where they are; beyond that, texts and ids meet in a shuffle.
+    """
+    few = ids.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS
+    return docs.join(F.broadcast(ids) if few else ids, "doc_id", "left_semi")
