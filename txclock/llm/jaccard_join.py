@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txclock.llm.components import connected_components
-from txclock.llm.text import WordHashes, as_long, column_bytes, shingle_set, with_ids
+from txclock.llm.text import WordHashes, as_long, column_bytes, join_small, shingle_set
 from txclock.session import materialize
 
 FREQUENCY_CELLS = 1 << 20
@@ -314,4 +314,4 @@ def _needed_sets(docs: DataFrame, summaries: DataFrame, pairs: DataFrame, width:
 
     ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
     wanted = summaries.where("n > 0").join(ids, "id", "left_semi").groupBy("id").agg(F.min("doc_id").alias("doc_id"))
-    return with_ids(docs, wanted.select("doc_id")).mapInArrow(pack, "id long, shingles binary").join(ids, "id", "left_semi")
+    return join_small(docs, wanted.select("doc_id"), "left_semi").mapInArrow(pack, "id long, shingles binary").join(ids, "id", "left_semi")

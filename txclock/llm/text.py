@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 MULTIPLIER = 0x9E3779B97F4A7C13
 REMEMBERED_WORDS = 500_000
-BROADCAST_IDS = 2_000_000
+BROADCAST_ROWS = 2_000_000
 
 
 class WordHashes(dict):
@@ -75,11 +75,11 @@ def as_long(values: np.ndarray) -> np.ndarray:
     return values.view(np.int64)
 
 
-def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose doc_id is in `ids`.
+def join_small(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
+    """Join texts by doc_id with a table that has a row for some of them.
 
-    Up to two million ids (16 MB) go to every executor, so that texts stay
-    where they are; beyond that, texts and ids meet in a shuffle.
+    Up to two million rows go to every executor, so that texts stay where they
+    are; beyond that, both sides meet in a shuffle.
     """
-    few = ids.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS
-    return docs.join(F.broadcast(ids) if few else ids, "doc_id", "left_semi")
+    few = found.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
+    return docs.join(F.broadcast(found) if few else found, "doc_id", how)
