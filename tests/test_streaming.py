@@ -38,7 +38,7 @@ def test_timing_stream_equals_batch_across_restart(spark, data_dir, scratch_dir)
     incoming = os.path.join(scratch_dir, "incoming")
     work = os.path.join(scratch_dir, "work")
     _copy_parts(parts, incoming, FEEDS, lambda f: f < "part-0002")
-    run_timing_stream(spark, incoming, work, margin=0, flush=False)
+    run_timing_stream(spark, incoming, work, margin=0)
     _copy_parts(parts, incoming, FEEDS, lambda f: f >= "part-0002")
     got = run_timing_stream(spark, incoming, work, margin=0)
     want = timing_jobs.timing_table(spark, src, margin=0)
@@ -47,6 +47,19 @@ def test_timing_stream_equals_batch_across_restart(spark, data_dir, scratch_dir)
     assert again.count() == want.count()
 
 
+def test_timing_stream_waits_for_late_sightings_and_idle_calls(spark, data_dir, scratch_dir):
+    src = os.path.join(data_dir, "sf0.001")
+    parts, incoming, work = (os.path.join(scratch_dir, d) for d in ("parts", "incoming", "work"))
+    _split(spark, src, parts, FEEDS, 2)
+    _copy_parts(parts, incoming, FEEDS[1:], lambda f: True)
+    _copy_parts(parts, incoming, FEEDS[:1], lambda f: f < "part-0001")
+    for _ in range(2):  # the second call finds no new files
+        run_timing_stream(spark, incoming, work, margin=0)
+    _copy_parts(parts, incoming, FEEDS[:1], lambda f: f >= "part-0001")
+    got = run_timing_stream(spark, incoming, work, margin=0)
+    assert canon(got.collect()) == canon(timing_jobs.timing_table(spark, src, margin=0).collect())
+
+
 def test_bundle_feed_stream_equals_batch(spark, data_dir, scratch_dir):
     src = os.path.join(data_dir, "sf0.001")
     parts = os.path.join(scratch_dir, "parts")

@@ -153,7 +153,7 @@ def build_timing(sightings: DataFrame, heads: DataFrame, inclusions: DataFrame,
 
 def timing_from_kept(first: DataFrame, kept: DataFrame, backlog: int | DataFrame,
                      margin: int = DEFAULT_MARGIN, bucket_width: int = DEFAULT_BUCKET_WIDTH,
-                     keep_source: bool = False) -> DataFrame:
+                     keep_source: bool = False, broadcast_runs: bool = False) -> DataFrame:
     """Number arrivals and inclusions and finish the timing rows from kept inclusions."""
     numbered = inclusion_numbering(kept, bucket_width)
     arrivals = arrival_numbering(first, kept, bucket_width).select(
@@ -162,7 +162,7 @@ def timing_from_kept(first: DataFrame, kept: DataFrame, backlog: int | DataFrame
     keyed = numbered.withColumn("_ev_seq", F.coalesce("arrival_seq", "seq")).withColumn(
         "_ev_pos", F.when(F.col("is_dark"), F.col("pos")).otherwise(F.lit(-1)))
     t = keyed.join(arrivals, ["run_id", "hash", "_ev_seq", "_ev_pos"])
-    return finish_timing(t, backlog, margin, keep_source)
+    return finish_timing(t, backlog, margin, keep_source, broadcast_runs)
 
 
 def finish_timing(t: DataFrame, backlog: int | DataFrame, margin: int, keep_source: bool = False,

@@ -21,6 +21,7 @@ from txclock.session import materialize
 from txclock.sources import bundle_feed as bf
 from txclock.sources.captures import (body_entry_rejects, decode_block_inclusions, parse_sightings)
 from txclock.sources.tables import read_table
+from txclock.streaming.common import MAX_BROADCAST_ROWS
 
 
 class Captures:
@@ -117,8 +118,10 @@ class Captures:
     @cached_property
     def _timing_with_source(self) -> DataFrame:
         """The timing table (plus each row's head seq and time), computed once."""
+        # a join on the run alone would bring a whole run to one task, so the counted per-run table travels
+        few_runs = self.heads.select("run_id").distinct().count() <= MAX_BROADCAST_ROWS
         t = tm.timing_from_kept(self.first, self.kept, self.backlog_param(), self.margin,
-                                self.bucket_width, keep_source=True)
+                                self.bucket_width, keep_source=True, broadcast_runs=few_runs)
         return materialize(t)
 
     # bundle feed
