@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A transaction hash: 0x followed by exactly 64 lower-case hex digits (after lower-casing).
-HASH_PATTERN = r"^0x[0-9a-f]{64}$"
+HASH_PATTERN = r"^0x[0-9a-f]{64}\z"
 
 
 def normalise_hash(col: Column | str) -> Column:

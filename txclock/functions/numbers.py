@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # An integer as text: optional minus sign, then ASCII digits only.
-INTEGER_TEXT = r"^-?[0-9]+$"
+INTEGER_TEXT = r"^-?[0-9]+\z"
 
 
 def json_integer(col: Column | str, dtype: T.DataType) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # A valid quantity: 0x followed by 1 to 16 hex digits, either case.
-QUANTITY_PATTERN = r"^0x[0-9a-fA-F]{1,16}$"
+QUANTITY_PATTERN = r"^0x[0-9a-fA-F]{1,16}\z"
 
 
 def is_hex_quantity(col: Column | str) -> Column:

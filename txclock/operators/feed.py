@@ -48,12 +48,12 @@ def latest_blocks(blocks: DataFrame, k: int = 3) -> DataFrame:
 def feed_revisions(flat_blocks: DataFrame) -> DataFrame:
     """Blocks whose reward or member count differed between the polls that returned them.
 
-    ``flat_blocks`` has one row per returned block with ``member_count``.
+    ``flat_blocks`` has one row per returned block with its poll's ``member_count``.
     """
     b = flat_blocks.filter(F.col("block_number").isNotNull())
     per_poll = b.groupBy("block_number", "poll_seq").agg(
         F.min(F.struct("polled_at", "run_id")).alias("at"),
-        F.sum("member_count").alias("members"),
+        F.max("member_count").alias("members"),
         F.collect_set("miner_reward").alias("rewards"))
     order = F.struct(F.col("at.polled_at"), F.col("at.run_id"), F.col("poll_seq"))
     agg = per_poll.groupBy("block_number").agg(

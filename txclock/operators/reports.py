@@ -97,5 +97,6 @@ def browse_class(bundles: DataFrame, members: DataFrame, timing: DataFrame, mev_
                        "gas_used", "gas_price", "coinbase_transfer", "total_miner_reward")
     t = timing.select("run_id", "hash", F.col("block_number").alias("inclusion_block"), "arrival_block",
                       "delay_ms")
-    j = b.join(m, ["block_number", "bundle"]).join(t, ["run_id", "hash"])
+    same_bundle = b["block_number"].eqNullSafe(m["block_number"]) & b["bundle"].eqNullSafe(m["bundle"])
+    j = b.join(m, same_bundle).drop(m["block_number"], m["bundle"]).join(t, ["run_id", "hash"])
     return j.select(*BROWSE_COLUMNS).orderBy(F.col("block_number").desc(), "bundle", "member_index")

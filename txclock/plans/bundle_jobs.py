@@ -162,11 +162,9 @@ def top_bundle_targets(spark: SparkSession, tables_dir: str, k: int = 10) -> Dat
 def bundle_feed_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = Captures(spark, tables_dir)
     blocks = bf.flatten_bundle_blocks(c.polls)
-    sizes = (c.polls.filter(F.col("reason").isNull())
-             .select("poll_seq", F.posexplode("j.blocks").alias("block_pos", "b"))
-             .select("poll_seq", F.col("block_pos").cast("int").alias("block_pos"),
-                     F.coalesce(F.size("b.transactions"), F.lit(0)).alias("member_count")))
-    return fd.feed_revisions(blocks.join(sizes, ["poll_seq", "block_pos"]))
+    # a member counts for the block that it names itself
+    sizes = bf.flatten_bundle_txs(c.polls).groupBy("block_number", "poll_seq").agg(F.count("*").alias("member_count"))
+    return fd.feed_revisions(blocks.join(sizes, ["block_number", "poll_seq"], "left").fillna(0, ["member_count"]))
 
 
 def dark_share_by_miner(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -207,8 +207,11 @@ ORDER BY member_count DESC, to_address LIMIT 10
 
 BUNDLE_FEED_REVISIONS_SQL = BUNDLE_CTES + """
 , per_poll AS (
-  SELECT block_number, poll_seq, min(polled_at) AS polled_at, min(run_id) AS run_id, sum(member_count) AS members
-  FROM fb WHERE block_number IS NOT NULL GROUP BY block_number, poll_seq)
+  SELECT fb.block_number, fb.poll_seq, min(fb.polled_at) AS polled_at, min(fb.run_id) AS run_id,
+         coalesce(max(m.members), 0) AS members
+  FROM fb LEFT JOIN (SELECT block_number, poll_seq, count(*) AS members FROM ft GROUP BY ALL) m
+    ON m.block_number = fb.block_number AND m.poll_seq = fb.poll_seq
+  WHERE fb.block_number IS NOT NULL GROUP BY fb.block_number, fb.poll_seq)
 SELECT p.block_number, count(*) AS polls,
   (SELECT count(DISTINCT miner_reward) FROM fb x WHERE x.block_number = p.block_number) AS reward_versions,
   count(DISTINCT members) AS member_counts,

@@ -8,6 +8,9 @@ nothing.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -27,13 +30,14 @@ def insert_if_absent(df: DataFrame, path: str, keys: list[str], partition_by: li
     """Append the rows of ``df`` whose key is not stored yet.
 
     ``df`` must already be unique by ``keys``. Keys are compared exactly, so
-    normalise them (lower-case hashes) before calling.
+    normalise them (lower-case hashes) before calling; null equals null.
     """
     spark = df.sparkSession
     new = df
     if path_exists(spark, path):
         stored = read_stored(spark, path, fmt).select(*keys)
-        new = df.join(stored, keys, "left_anti")
+        same_key = reduce(and_, (df[k].eqNullSafe(stored[k]) for k in keys))
+        new = df.join(stored, same_key, "left_anti")
     writer = new.write.mode("append").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -36,13 +36,21 @@ FEED_RESPONSE = T.StructType([
 
 
 def parse_bundle_polls(polls: DataFrame) -> DataFrame:
-    """Polls plus the parsed response ``j`` and the reason it is unusable (or null)."""
+    """Polls plus the parsed response ``j`` and the reason it is unusable (or null).
+
+    A response is usable when it is strict JSON with an array of blocks. An odd
+    field within it is null and costs nothing else.
+    """
     j = F.from_json("response", FEED_RESPONSE,
                     {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
     parsed = polls.select("poll_seq", "run_id", "polled_at", "response", j.alias("j"))
+    document = F.try_parse_json("response")
+    # the parser stops at the end of the first value and ignores what follows
+    text_after_object = F.col("response").rlike(r"^\s*\{") & ~F.col("response").rlike(r"\}\s*\z")
+    has_blocks = F.try_variant_get(document, "$.blocks", "array<variant>").isNotNull() & F.col("j.blocks").isNotNull()
     reason = (F.when(F.col("response").isNull(), F.lit("null_response"))
-              .when(F.col("j").isNull() | F.col(f"j.{CORRUPT}").isNotNull(), F.lit("unparseable"))
-              .when(F.col("j.blocks").isNull(), F.lit("no_blocks")))
+              .when(document.isNull() | text_after_object, F.lit("unparseable"))
+              .when(~F.coalesce(has_blocks, F.lit(False)), F.lit("no_blocks")))
     return parsed.withColumn("reason", reason).drop("response")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from txclock.sources.rejects import reject_rows
 
 # An order number: ASCII digits, optionally surrounded by spaces.
-ORDER_NUMBER = r"^ *[0-9]+ *$"
+ORDER_NUMBER = r"^ *[0-9]+ *\z"
 
 
 def legacy_order(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
