@@ -63,6 +63,7 @@ CASES = {
     "archive_mempool_delay_stats": (archive_jobs.archive_mempool_delay_stats,
                                     archive_sql.ARCHIVE_MEMPOOL_DELAY_STATS_SQL),
     "load_legacy_order": (archive_jobs.load_legacy_order, archive_sql.LOAD_LEGACY_ORDER_SQL),
+    "order_by_arrival": (archive_jobs.order_by_arrival, archive_sql.ORDER_BY_ARRIVAL_SQL),
     "reorder_bitmap": (archive_jobs.reorder_bitmap, archive_sql.REORDER_BITMAP_SQL),
     "merge_timing_rows": (archive_jobs.merge_timing_rows, archive_sql.MERGE_TIMING_ROWS_SQL),
     "quarantine_rejects": (archive_jobs.quarantine_rejects, archive_sql.QUARANTINE_REJECTS_SQL),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txclock.operators.ordering import number_in_order
 from txclock.operators import reports as rp
 from txclock.operators.feed import first_by_key
 from txclock.plans.context import Captures
@@ -72,6 +73,19 @@ def load_legacy_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     return legacy_order(read_table(spark, tables_dir, "legacy_lines"))[0]
 
 
+def order_by_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each old export in arrival order, the order in which its reordering picture is drawn.
+
+    Files are ranked bucket by bucket, so no task sorts a whole export.
+    """
+    lines = load_legacy_order(spark, tables_dir)
+    events = lines.select(F.col("file").alias("run_id"), F.col("arrival_index").alias("seq"),
+                          F.col("line_no").alias("pos"), "inclusion_index")
+    return number_in_order(events, "arrival_rank").select(
+        F.col("run_id").alias("file"), F.col("arrival_rank").cast("long"), F.col("pos").alias("line_no"),
+        F.col("seq").alias("arrival_index"), "inclusion_index").orderBy("file", "arrival_rank")
+
+
 def reorder_grid(order: DataFrame, cells: DataFrame) -> DataFrame:
     """Move each cell at ``arrival_index mod (W*H)`` to cell ``inclusion_index``.
 

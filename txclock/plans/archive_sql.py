@@ -50,6 +50,11 @@ ord AS (SELECT file, line_no, arrival_index, inclusion_index FROM p
 
 LOAD_LEGACY_ORDER_SQL = LEGACY_CTES + "SELECT * FROM ord"
 
+ORDER_BY_ARRIVAL_SQL = LEGACY_CTES + """
+SELECT file, row_number() OVER (PARTITION BY file ORDER BY arrival_index, line_no) - 1 AS arrival_rank,
+       line_no, arrival_index, inclusion_index FROM ord
+"""
+
 REORDER_BITMAP_SQL = LEGACY_CTES + """
 , cells AS (SELECT DISTINCT x, y, value FROM bitmap_cells),
 dims AS (SELECT max(x) + 1 AS w, max(y) + 1 AS h FROM cells),
