@@ -5,7 +5,9 @@ import re
 
 import pytest
 
+from txclock.operators.timing import startup_backlog
 from txclock.plans import archive_jobs, bundle_jobs, report_jobs, timing_jobs
+from txclock.plans.context import Captures
 
 FACT_JOBS = [timing_jobs.capture_to_timing, timing_jobs.arrival_numbering, timing_jobs.inclusion_numbering,
              timing_jobs.head_changes, timing_jobs.most_announced_hashes, timing_jobs.late_announced_dark,
@@ -31,3 +33,32 @@ def test_scans_read_only_needed_columns(spark, data_dir):
     heads = [cols for cols, table in scans if table == "block_heads"]
     assert bodies and all(not re.search(r"(^|,)number#", c) for c in bodies)
     assert heads and all("seen_at" not in c for c in heads)
+
+
+def _nodes(node):
+    """All nodes of an executed plan, those of finished stages included."""
+    yield node
+    name = node.getClass().getSimpleName()
+    inner = [node.executedPlan()] if name == "AdaptiveSparkPlanExec" else [node.plan()] if name.endswith("QueryStageExec") else []
+    children = node.children()
+    for child in inner + [children.apply(i) for i in range(children.size())]:
+        yield from _nodes(child)
+
+
+def test_no_run_travels_whole_to_one_task(spark, data_dir):
+    captures = Captures(spark, os.path.join(data_dir, "sf0.1"))
+    for frame in (captures.timing_plan(), startup_backlog(captures.arrivals, captures.heads, captures.few_runs)):
+        frame.collect()
+        moved = [(n.outputPartitioning().toString(), n.metrics().apply("shuffleRecordsWritten").value())
+                 for n in _nodes(frame._jdf.queryExecution().executedPlan())
+                 if n.getClass().getSimpleName() == "ShuffleExchangeExec"]
+        assert moved
+        by_run = [rows for keys, rows in moved if re.fullmatch(r"hashpartitioning\(run_id#\d+, \d+\)", keys)]
+        assert all(rows < 1000 for rows in by_run)
+
+
+def test_timing_scans_the_sightings_once_and_moves_hashes_only(spark, data_dir):
+    captures = Captures(spark, os.path.join(data_dir, "sf0.01"))
+    plan = _plan(captures.arrivals)
+    assert len(set(re.findall(r"FileScan[^\n]*mempool_sightings", plan))) == 1
+    assert not re.search(r"hashpartitioning\(run_id#\d+, seq#\d+", plan)

@@ -57,18 +57,17 @@ def never_mined_sightings(first: DataFrame, inclusions: DataFrame) -> DataFrame:
         "run_id", "hash", "first_seq", "first_seen_at", "sighting_count")
 
 
-def late_announced_dark(timing_src: DataFrame, sightings: DataFrame) -> DataFrame:
+def late_announced_dark(timing_src: DataFrame, first: DataFrame) -> DataFrame:
     """Dark rows whose hash was announced only after its block.
 
     ``timing_src`` is the timing table with its inclusion's head seq and time.
+    No sighting of a dark row precedes its block, so its first one, in
+    ``first``, is also the first late one.
     """
     dark = timing_src.filter(F.col("is_dark")).select("run_id", "hash", "inclusion_seq", "head_seen_at")
-    s = sightings.select("run_id", "hash", F.col("seq").alias("s_seq"), F.col("seen_at").alias("s_at"))
-    late = dark.join(s, ["run_id", "hash"]).filter(F.col("s_seq") > F.col("inclusion_seq"))
-    first_late = late.groupBy("run_id", "hash", "inclusion_seq", "head_seen_at").agg(
-        F.min(F.struct("s_seq", "s_at")).alias("m"))
-    return first_late.select("run_id", "hash", "inclusion_seq", F.col("m.s_seq").alias("late_seq"),
-                             ms_between(F.col("head_seen_at"), F.col("m.s_at")).alias("lag_ms"))
+    late = dark.join(first, ["run_id", "hash"]).filter(F.col("first_seq") > F.col("inclusion_seq"))
+    return late.select("run_id", "hash", "inclusion_seq", F.col("first_seq").alias("late_seq"),
+                       ms_between(F.col("head_seen_at"), F.col("first_seen_at")).alias("lag_ms"))
 
 
 def repeated_inclusions(inclusions: DataFrame) -> DataFrame:

@@ -27,12 +27,18 @@ from txclock.schemas import TIMING_COLUMNS
 DEFAULT_MARGIN = 10000
 
 
-def first_sightings(sightings: DataFrame) -> DataFrame:
-    """Per (run_id, hash): first seq, the seen_at of that row, and the sighting count.
+def first_arrivals(sightings: DataFrame) -> DataFrame:
+    """Per (run_id, hash): first seq and the seen_at of that row.
 
-    ``sightings`` are valid and unique per (run_id, seq). The time is the one of
+    ``sightings`` are valid; repeated rows do no harm. The time is the one of
     the first *captured* sighting, not the earliest clock reading.
     """
+    return sightings.groupBy("run_id", "hash").agg(
+        F.min("seq").alias("first_seq"), F.min_by("seen_at", "seq").alias("first_seen_at"))
+
+
+def first_sightings(sightings: DataFrame) -> DataFrame:
+    """First arrivals with their sighting count; ``sightings`` are unique per (run_id, seq)."""
     return sightings.groupBy("run_id", "hash").agg(
         F.min("seq").alias("first_seq"),
         F.min_by("seen_at", "seq").alias("first_seen_at"),
@@ -98,16 +104,17 @@ def inclusion_numbering(kept: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDT
     return number_in_order(kept, "inclusion_index", bucket_width=bucket_width)
 
 
-def startup_backlog(first: DataFrame, heads: DataFrame) -> DataFrame:
+def startup_backlog(first: DataFrame, heads: DataFrame, broadcast_runs: bool = False) -> DataFrame:
     """Per run: the first head and how many hashes were first seen before it.
 
     This is the start-up mempool backlog the timing jobs add their margin to.
+    ``broadcast_runs`` sends the per-run first heads to the sightings, which
+    otherwise meet per run in one task; set it only when runs were counted.
     """
     fh = heads.groupBy("run_id").agg(F.min(F.struct("seq", "seen_at")).alias("h"))
-    runs = first.select("run_id").unionByName(heads.select("run_id")).distinct()
-    per = first.join(fh, "run_id", "left").groupBy("run_id").agg(
+    per = first.join(F.broadcast(fh) if broadcast_runs else fh, "run_id", "left").groupBy("run_id").agg(
         F.count_if(F.col("h").isNull() | (F.col("first_seq") < F.col("h.seq"))).alias("backlog_hashes"))
-    return (runs.join(fh, "run_id", "left").join(per, "run_id", "left")
+    return (per.join(fh, "run_id", "full")
             .select("run_id", F.col("h.seq").alias("first_head_seq"),
                     F.col("h.seen_at").alias("first_head_at"),
                     F.coalesce("backlog_hashes", F.lit(0)).cast("long").alias("backlog_hashes")))

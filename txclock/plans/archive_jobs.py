@@ -10,7 +10,8 @@ from txclock.operators import reports as rp
 from txclock.operators.feed import first_by_key
 from txclock.plans.context import Captures
 from txclock.schemas import TIMING_COLUMNS
-from txclock.sinks import insert_if_absent, read_stored
+from txclock.session import scratch_path
+from txclock.sinks import insert_if_absent, read_as, store_rejects
 from txclock.sources.archive import import_timing_archive as typed_archive
 from txclock.sources.legacy import bitmap_cells, legacy_order
 from txclock.sources.rejects import union_rejects
@@ -20,12 +21,11 @@ ARCHIVE_TIMING_COLUMNS = [c for c in TIMING_COLUMNS if c != "run_id"]
 
 
 def import_timing_archive(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
-    """Typed archive rows, one per hash; given a path, stored keyed by hash."""
+    """Store typed archive rows keyed by hash."""
     rows = typed_archive(read_table(spark, tables_dir, "timing_archive"))
-    if out_path is None:
-        return rows
+    out_path = out_path or scratch_path(spark, "timing-archive")
     insert_if_absent(rows, out_path, ["hash"])
-    return read_stored(spark, out_path).select(*rows.columns)
+    return read_as(rows, out_path)
 
 
 def merge_candidates(new_timing: DataFrame) -> DataFrame:
@@ -37,20 +37,18 @@ def merge_candidates(new_timing: DataFrame) -> DataFrame:
 def merge_timing_rows(spark: SparkSession, tables_dir: str, stored_path: str | None = None) -> DataFrame:
     """Upsert newly captured timing rows into the stored table keyed by hash.
 
-    A stored hash keeps its row. Without ``stored_path`` the result is computed
-    as a plan over the archive (stored rows have a null run_id); with it, the
-    archive is stored first if the table is new and the new rows are appended.
+    A stored hash keeps its row. The archive is stored first, with a null run_id,
+    and the new rows are appended. Without ``stored_path``, the table starts in a
+    fresh folder below the cluster's checkpoint folder.
     """
     archive = typed_archive(read_table(spark, tables_dir, "timing_archive")).withColumn(
         "run_id", F.lit(None).cast("string"))
     stored_cols = ["hash", "run_id", *[c for c in ARCHIVE_TIMING_COLUMNS if c != "hash"]]
-    new = merge_candidates(Captures(spark, tables_dir).timing()).select(*stored_cols)
-    if stored_path is None:
-        stored = archive.select(*stored_cols)
-        return stored.unionByName(new.join(stored.select("hash"), "hash", "left_anti"))
+    new = merge_candidates(Captures(spark, tables_dir).timing_plan()).select(*stored_cols)
+    stored_path = stored_path or scratch_path(spark, "merged-timing")
     insert_if_absent(archive.select(*stored_cols), stored_path, ["hash"])
     insert_if_absent(new, stored_path, ["hash"])
-    return read_stored(spark, stored_path).select(*stored_cols)
+    return read_as(new, stored_path)
 
 
 def _archive(spark, tables_dir):
@@ -69,8 +67,11 @@ def archive_mempool_delay_stats(spark: SparkSession, tables_dir: str) -> DataFra
     return rp.mempool_delay_stats(_archive(spark, tables_dir), by_run=False)
 
 
-def load_legacy_order(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return legacy_order(read_table(spark, tables_dir, "legacy_lines"))[0]
+def load_legacy_order(spark: SparkSession, tables_dir: str, rejects_path: str | None = None) -> DataFrame:
+    """The order that legacy exports state; lines that state none are stored as rejects."""
+    order, rejected = legacy_order(read_table(spark, tables_dir, "legacy_lines"))
+    store_rejects(rejects_path or scratch_path(spark, "legacy-rejects"), rejected)
+    return order
 
 
 def order_by_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,7 +79,7 @@ def order_by_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Files are ranked bucket by bucket, so no task sorts a whole export.
     """
-    lines = load_legacy_order(spark, tables_dir)
+    lines, _ = legacy_order(read_table(spark, tables_dir, "legacy_lines"))
     events = lines.select(F.col("file").alias("run_id"), F.col("arrival_index").alias("seq"),
                           F.col("line_no").alias("pos"), "inclusion_index")
     return number_in_order(events, "arrival_rank").select(
@@ -108,7 +109,7 @@ def reorder_grid(order: DataFrame, cells: DataFrame) -> DataFrame:
 
 def reorder_bitmap(spark: SparkSession, tables_dir: str, file: str | None = None) -> DataFrame:
     """The picture reordered by one legacy export (the first file name when not given)."""
-    order = load_legacy_order(spark, tables_dir)
+    order, _ = legacy_order(read_table(spark, tables_dir, "legacy_lines"))
     if file is None:
         files = order.select("file").distinct().orderBy("file").limit(1)
         order = order.join(files, "file")

@@ -9,9 +9,9 @@ from txclock.operators import bundles as bd
 from txclock.operators import feed as fd
 from txclock.operators import reports as rp
 from txclock.plans.context import Captures
-from txclock.sinks import insert_if_absent, read_stored, replace_table
+from txclock.session import scratch_path
+from txclock.sinks import insert_if_absent, read_as, replace_table, store_rejects
 from txclock.sources import bundle_feed as bf
-from txclock.sources.rejects import union_rejects
 
 
 def flatten_bundle_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -36,32 +36,31 @@ def bundle_blocks(c: Captures) -> DataFrame:
 
 def ingest_bundle_feed(spark: SparkSession, tables_dir: str, members_path: str | None = None,
                        blocks_path: str | None = None, rejects_path: str | None = None) -> DataFrame:
-    """Bundle members, one per hash, first poll wins; optionally stored insert-if-absent.
+    """Store bundle members, one per hash, and blocks, one per height; the first poll wins.
 
-    With paths, both the member table (keyed by hash) and the block table
-    (keyed by height) are written; the two keys are independent, so a later
-    poll can add a member to an already stored block.
+    The two keys are independent, so a later poll can add a member to an already
+    stored block. Tables without a path go to fresh folders below the cluster's
+    checkpoint folder. Returns the stored members.
     """
     c = Captures(spark, tables_dir)
     members = bundle_members(c)
-    if members_path is None:
-        return members
+    members_path = members_path or scratch_path(spark, "bundle-members")
     insert_if_absent(members, members_path, ["hash"])
-    if blocks_path is not None:
-        insert_if_absent(bundle_blocks(c), blocks_path, ["block_number"])
-    if rejects_path is not None:
-        insert_if_absent(union_rejects(c.feed_rejects), rejects_path,
-                         ["source", "origin", "ref_id", "item", "sub_item"])
-    return read_stored(spark, members_path).select(*members.columns)
+    insert_if_absent(bundle_blocks(c), blocks_path or scratch_path(spark, "bundle-blocks"), ["block_number"])
+    store_rejects(rejects_path or scratch_path(spark, "feed-rejects"), c.feed_rejects)
+    c.release()
+    return read_as(members, members_path)
 
 
-def ingest_bundle_blocks(spark: SparkSession, tables_dir: str, blocks_path: str | None = None) -> DataFrame:
-    """Bundle blocks, one per height, first poll wins; optionally stored insert-if-absent."""
-    blocks = bundle_blocks(Captures(spark, tables_dir))
-    if blocks_path is None:
-        return blocks
+def ingest_bundle_blocks(spark: SparkSession, tables_dir: str, blocks_path: str | None = None,
+                         rejects_path: str | None = None) -> DataFrame:
+    """Store bundle blocks, one per height, first poll wins, and what the feed has to reject."""
+    c = Captures(spark, tables_dir)
+    blocks = bundle_blocks(c)
+    blocks_path = blocks_path or scratch_path(spark, "bundle-blocks")
     insert_if_absent(blocks, blocks_path, ["block_number"])
-    return read_stored(spark, blocks_path).select(*blocks.columns)
+    store_rejects(rejects_path or scratch_path(spark, "feed-rejects"), c.feed_rejects)
+    return read_as(blocks, blocks_path)
 
 
 def bundle_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,29 +89,32 @@ def bundles_table(spark: SparkSession, tables_dir: str, n: int = 1) -> DataFrame
 
 
 def refresh_bundles(spark: SparkSession, tables_dir: str, out_path: str | None = None, n: int = 1) -> DataFrame:
-    """Recompute every bundle's features and class; given a path, replace the stored table."""
+    """Recompute every bundle's features and class and replace the stored table."""
     b = bundles_table(spark, tables_dir, n)
-    if out_path is None:
-        return b
+    out_path = out_path or scratch_path(spark, "bundles")
     replace_table(b, out_path, partition_by=["run_id"])
-    return read_stored(spark, out_path).select(*b.columns)
+    return read_as(b, out_path)
 
 
-def mev_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rp.mev_report(bundles_table(spark, tables_dir, 1))
+def mev_report(spark: SparkSession, tables_dir: str, bundles_path: str | None = None) -> DataFrame:
+    """Per run, bundles by class; from the stored bundle table where its path is given."""
+    return rp.mev_report(spark.read.parquet(bundles_path) if bundles_path else bundles_table(spark, tables_dir, 1))
 
 
-def _browse(spark, tables_dir, cls):
+def _browse(spark, tables_dir, cls, stored):
+    """``stored`` names the stored bundle, member and timing tables, or is None to build them."""
+    if stored:
+        return rp.browse_class(*map(spark.read.parquet, stored), cls)
     c = Captures(spark, tables_dir)
     return rp.browse_class(c.bundles(1), c.members, c.timing(), cls)
 
 
-def browse_sandwiches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _browse(spark, tables_dir, "sandwich")
+def browse_sandwiches(spark: SparkSession, tables_dir: str, stored: tuple[str, str, str] | None = None) -> DataFrame:
+    return _browse(spark, tables_dir, "sandwich", stored)
 
 
-def browse_backruns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _browse(spark, tables_dir, "backrun")
+def browse_backruns(spark: SparkSession, tables_dir: str, stored: tuple[str, str, str] | None = None) -> DataFrame:
+    return _browse(spark, tables_dir, "backrun", stored)
 
 
 def order_bundle_members(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """Lazily built frames over one folder of captured tables.
 
 Every job reads the raw tables under fixed schemas and shares these
-definitions, so the timing rules live in one place. Nothing here triggers a
-Spark action; each property is a lazy plan that Catalyst optimises together
-with whatever consumes it.
+definitions, so the timing rules live in one place. Most properties are lazy
+plans that Catalyst optimises together with whatever consumes them; the timing
+table counts the runs first, and ``timing()`` stores its rows.
 """
 
 from __future__ import annotations
@@ -45,7 +45,7 @@ class Captures:
 
     def release(self) -> None:
         """Drop the cached intermediates of this folder's jobs."""
-        for name in ("first_blocks", "kept", "members"):
+        for name in ("arrivals", "kept", "members"):
             if name in self.__dict__:
                 self.__dict__[name].unpersist()
         for df in self._bundles.values():
@@ -82,15 +82,21 @@ class Captures:
     def inclusions(self) -> DataFrame:
         return decode_block_inclusions(self.heads, self.bodies)
 
+    @property
+    def first(self) -> DataFrame:
+        """First sightings with the number of sightings of each hash."""
+        return tm.first_sightings(self.sightings)
+
     @cached_property
-    def first_blocks(self) -> DataFrame:
-        """First sightings with their arrival block: one row per (run, hash), computed once."""
-        fs = tm.first_sightings(self.sightings)
-        return materialize(tm.arrival_blocks(fs, self.heads, self.bucket_width), cut_lineage=False)
+    def arrivals(self) -> DataFrame:
+        """First arrivals, one row per (run, hash), computed once: the only scan of the sightings."""
+        valid, _ = parse_sightings(self.table("mempool_sightings"), unique=False)
+        return materialize(tm.first_arrivals(valid), cut_lineage=False)
 
     @property
-    def first(self) -> DataFrame:
-        return self.first_blocks.drop("arrival_block")
+    def first_blocks(self) -> DataFrame:
+        """First arrivals with their arrival block."""
+        return tm.arrival_blocks(self.arrivals, self.heads, self.bucket_width)
 
     @property
     def matched(self) -> DataFrame:
@@ -101,9 +107,14 @@ class Captures:
         """Kept inclusions with their lit or dark flag, computed once."""
         return materialize(tm.first_inclusions(self.matched), cut_lineage=False)
 
+    @cached_property
+    def few_runs(self) -> bool:
+        """Whether per-run tables may travel; a join on the run alone would bring a whole run to one task."""
+        return self.heads.select("run_id").distinct().count() <= MAX_BROADCAST_ROWS
+
     @cached_property
     def startup_backlog(self) -> DataFrame:
-        return tm.startup_backlog(self.first, self.heads)
+        return tm.startup_backlog(self.arrivals, self.heads, self.few_runs)
 
     def backlog_param(self):
         if self.backlog is not None:
@@ -115,14 +126,15 @@ class Captures:
             return self._timing_with_source
         return self._timing_with_source.drop("inclusion_seq", "inclusion_pos", "head_seen_at")
 
+    def timing_plan(self, keep_source: bool = False) -> DataFrame:
+        """The timing table as a plan, for jobs that read it once."""
+        return tm.timing_from_kept(self.arrivals, self.kept, self.backlog_param(), self.margin,
+                                   self.bucket_width, keep_source, broadcast_runs=self.few_runs)
+
     @cached_property
     def _timing_with_source(self) -> DataFrame:
         """The timing table (plus each row's head seq and time), computed once."""
-        # a join on the run alone would bring a whole run to one task, so the counted per-run table travels
-        few_runs = self.heads.select("run_id").distinct().count() <= MAX_BROADCAST_ROWS
-        t = tm.timing_from_kept(self.first, self.kept, self.backlog_param(), self.margin,
-                                self.bucket_width, keep_source=True, broadcast_runs=few_runs)
-        return materialize(t)
+        return materialize(self.timing_plan(keep_source=True))
 
     # bundle feed
 

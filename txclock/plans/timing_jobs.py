@@ -1,8 +1,8 @@
 """Timing jobs over a folder of captured tables.
 
 Each function takes ``(spark, tables_dir)`` plus parameters and returns a
-DataFrame. ``capture_to_timing`` and ``build_capture_log`` also write their
-stored table when given an output path.
+DataFrame. Jobs that store a table or rejects write to the paths they are given,
+or else to a fresh folder below the cluster's checkpoint folder.
 """
 
 from __future__ import annotations
@@ -14,19 +14,23 @@ from txclock.operators import analytics as an
 from txclock.operators import timing as tm
 from txclock.operators.ordering import DEFAULT_BUCKET_WIDTH
 from txclock.plans.context import Captures
-from txclock.sinks import insert_if_absent, read_stored, replace_table
+from txclock.session import scratch_path
+from txclock.sinks import insert_if_absent, read_as, replace_table, store_rejects
 from txclock.sources.captures import capture_log
-from txclock.sources.rejects import union_rejects
 
 
-def parse_sightings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid sightings with lower-cased hashes, one per (run_id, seq)."""
-    return Captures(spark, tables_dir).sightings.select("run_id", "seq", "seen_at", "hash")
+def parse_sightings(spark: SparkSession, tables_dir: str, rejects_path: str | None = None) -> DataFrame:
+    """Valid sightings with lower-cased hashes, one per (run_id, seq); the others are stored as rejects."""
+    c = Captures(spark, tables_dir)
+    store_rejects(rejects_path or scratch_path(spark, "sighting-rejects"), c.sighting_rejects)
+    return c.sightings.select("run_id", "seq", "seen_at", "hash")
 
 
-def decode_block_inclusions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per valid body entry, stamped with its head."""
-    return Captures(spark, tables_dir).inclusions
+def decode_block_inclusions(spark: SparkSession, tables_dir: str, rejects_path: str | None = None) -> DataFrame:
+    """One row per valid body entry, stamped with its head; the others are stored as rejects."""
+    c = Captures(spark, tables_dir)
+    store_rejects(rejects_path or scratch_path(spark, "body-rejects"), c.body_rejects)
+    return c.inclusions
 
 
 def first_sightings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,7 +52,7 @@ def first_inclusions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def arrival_numbering(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = Captures(spark, tables_dir)
-    return tm.arrival_numbering(c.first, c.kept, c.bucket_width).select(
+    return tm.arrival_numbering(c.arrivals, c.kept, c.bucket_width).select(
         "run_id", "arrival_index", "kind", "seq", "pos", "hash")
 
 
@@ -72,7 +76,7 @@ def capture_to_timing(spark: SparkSession, tables_dir: str, out_path: str | None
                       rejects_path: str | None = None, backlog: int | None = None,
                       margin: int = tm.DEFAULT_MARGIN,
                       bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
-    """Build the timing table and, given ``out_path``, store it keyed by (run_id, hash).
+    """Build the timing table and store it keyed by (run_id, hash).
 
     Rows whose key is already stored are not written again, so a rerun over the
     same input leaves the table unchanged. Rejected sightings and body entries
@@ -80,14 +84,12 @@ def capture_to_timing(spark: SparkSession, tables_dir: str, out_path: str | None
     reports prune to their run's files.
     """
     c = Captures(spark, tables_dir, backlog, margin, bucket_width)
-    timing = c.timing()
-    if out_path is None:
-        return timing
+    timing = c.timing_plan()
+    out_path = out_path or scratch_path(spark, "timing")
     insert_if_absent(timing, out_path, ["run_id", "hash"], partition_by=["run_id"])
-    if rejects_path is not None:
-        insert_if_absent(union_rejects(c.sighting_rejects, c.body_rejects), rejects_path,
-                         ["source", "origin", "ref_id", "item", "sub_item"])
-    return read_stored(spark, out_path).select(*timing.columns)
+    store_rejects(rejects_path or scratch_path(spark, "timing-rejects"), c.sighting_rejects, c.body_rejects)
+    c.release()
+    return read_as(timing, out_path)
 
 
 def unanchored_sightings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -107,7 +109,7 @@ def never_mined_sightings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_announced_dark(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = Captures(spark, tables_dir)
-    return an.late_announced_dark(c.timing(keep_source=True), c.sightings)
+    return an.late_announced_dark(c.timing_plan(keep_source=True), c.arrivals)
 
 
 def repeated_inclusions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,7 +126,7 @@ def most_announced_hashes(spark: SparkSession, tables_dir: str, k: int = 10) ->
 
 
 def observer_first_sightings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return an.observer_first_sightings(Captures(spark, tables_dir).first)
+    return an.observer_first_sightings(Captures(spark, tables_dir).arrivals)
 
 
 def approx_distinct_pending(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -138,17 +140,16 @@ def head_changes(spark: SparkSession, tables_dir: str, delay_ms: int = 4000) ->
 def build_capture_log(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """One log of sightings and heads (with decoded bodies) per run, in seq order.
 
-    Given ``out_path``, the log is written partitioned by run and range-sorted
-    by seq inside each run, so a reader (such as the streaming timing job) can
-    consume each run's files in capture order.
+    The log is stored partitioned by run and range-sorted by seq inside each
+    run, so a reader (such as the streaming timing job) can consume each run's
+    files in capture order.
     """
     c = Captures(spark, tables_dir)
     log = capture_log(c.sightings, c.heads, c.bodies)
-    if out_path is None:
-        return log
+    out_path = out_path or scratch_path(spark, "capture-log")
     ordered = log.repartitionByRange("run_id", "seq").sortWithinPartitions("run_id", "seq")
     replace_table(ordered, out_path, partition_by=["run_id"])
-    return read_stored(spark, out_path).select(*log.columns)
+    return read_as(log, out_path)
 
 
 def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -164,7 +165,7 @@ def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     s = c.table("mempool_sightings").groupBy("run_id").agg(
         F.count(F.lit(1)).alias("n"), F.min("seen_at").alias("a"), F.max("seen_at").alias("b"))
-    v = c.first.groupBy("run_id").agg(F.count(F.lit(1)).alias("n"))
+    v = c.arrivals.groupBy("run_id").agg(F.count(F.lit(1)).alias("n"))
     body = c.bodies.select("run_id", "seq", F.col("transactions").isNotNull().alias("ok"))
     h = c.heads.join(body, ["run_id", "seq"], "left").groupBy("run_id").agg(
         F.count(F.lit(1)).alias("n"), F.count_if(~F.coalesce("ok", F.lit(False))).alias("nb"),

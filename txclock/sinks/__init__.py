@@ -13,6 +13,10 @@ from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 
+from txclock.sources.rejects import union_rejects
+
+REJECT_KEYS = ["source", "origin", "ref_id", "item", "sub_item"]
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -25,6 +29,11 @@ def read_stored(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFra
     return spark.read.format(fmt).load(path)
 
 
+def read_as(df: DataFrame, path: str) -> DataFrame:
+    """The stored table with the columns and types of ``df``, also when it has no rows."""
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def insert_if_absent(df: DataFrame, path: str, keys: list[str], partition_by: list[str] | None = None,
                      fmt: str = "parquet") -> None:
     """Append the rows of ``df`` whose key is not stored yet.
@@ -44,6 +53,11 @@ def insert_if_absent(df: DataFrame, path: str, keys: list[str], partition_by: li
     writer.save(path)
 
 
+def store_rejects(path: str, *rejects: DataFrame) -> None:
+    """Keep rejected rows; a rerun over the same input adds none."""
+    insert_if_absent(union_rejects(*rejects), path, REJECT_KEYS)
+
+
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                   fmt: str = "parquet") -> None:
     """Replace the stored table with a full recomputation."""

@@ -16,16 +16,19 @@ from txclock.schemas import DEC
 from txclock.sources.rejects import reject_rows
 
 
-def parse_sightings(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+def parse_sightings(raw: DataFrame, unique: bool = True) -> tuple[DataFrame, DataFrame]:
     """Valid, lower-cased sightings (one per run and seq) and the rejected ones.
 
     A hash is valid when, lower-cased but not trimmed, it is 0x plus 64 hex
     digits; null, short and padded hashes are rejected as ``bad_hash``. Rows
-    repeated verbatim share (run_id, seq) and collapse to one.
+    repeated verbatim share (run_id, seq) and collapse to one, which shuffles
+    every row; without ``unique``, for steps that repeats cannot change, they stay.
     """
     norm = raw.select("run_id", "seq", "seen_at", F.lower("hash").alias("hash"))
     ok = is_valid_hash("hash")
-    good = norm.filter(ok).dropDuplicates(["run_id", "seq"])
+    good = norm.filter(ok)
+    if unique:
+        good = good.dropDuplicates(["run_id", "seq"])
     bad = reject_rows(norm.filter(~ok), "mempool_sightings", F.col("run_id"), F.col("seq"),
                       F.lit("bad_hash"))
     return good, bad
