@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txclock.session import materialize
+from txclock.llm.stored import stored
+
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,7 +19,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     smallest node. A node's links meet only in joins and in minima, never in
     one group, so a node with very many links does not need a task of its own.
     """
-    edges = materialize(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    edges = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                         .where("a > b").distinct())
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -27,7 +28,7 @@ def connected_components(links: DataFrame) -> DataFrame:
                  .select(F.col("b").alias("a"), F.col("least").alias("b")).distinct())
         least = large.groupBy("a").agg(F.min("b").alias("least"))
         small = large.join(least, "a")
-        edges = materialize(small.select("a", F.col("least").alias("b"))
+        edges = stored(small.select("a", F.col("least").alias("b"))
                             .union(small.select(F.col("b").alias("a"), F.col("least").alias("b")))
                             .where("a > b").distinct())
         roles = edges.select("a").union(edges.select("b").distinct())

@@ -14,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txclock.llm.stored import stored
 from txclock.llm.text import BROADCAST_ROWS, join_small
-from txclock.session import materialize
 
 
 def _once(frame: DataFrame, key: str, column: Column, name: str) -> DataFrame:
@@ -52,7 +52,7 @@ def contained_items(docs: DataFrame, items: DataFrame, share: float = 0.75, widt
     document of the same words. Rows without an id are left out.
     """
     docs = docs.select("doc_id", "text").where("doc_id is not null")
-    items = materialize(word_shingles(items.where("item_id is not null"), "item_id", width).where(
+    items = stored(word_shingles(items.where("item_id is not null"), "item_id", width).where(
         F.size("shingles") > 0).distinct())
     kept = F.size("shingles") - F.ceil(share * F.size("shingles") - 1e-9).cast("int") + 1
     sketches = items.select(F.floor(F.log2(F.size("shingles"))).alias("part"), "item_id",
@@ -62,7 +62,7 @@ def contained_items(docs: DataFrame, items: DataFrame, share: float = 0.75, widt
         F.col("hash") <= max(cuts, default=-2**63))
     few = sketches.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
     sketches = sketches.select("item_id", "hash")
-    pairs = materialize(shingles.join(F.broadcast(sketches) if few else sketches, "hash").select("doc_id", "item_id").distinct())
+    pairs = stored(shingles.join(F.broadcast(sketches) if few else sketches, "hash").select("doc_id", "item_id").distinct())
     held = word_shingles(join_small(docs, pairs.select("doc_id").distinct(), "left_semi"), "doc_id", width)
     found = F.size(F.array_intersect("shingles", "wanted"))
     return (pairs.join(items.withColumnRenamed("shingles", "wanted"), "item_id").join(held, "doc_id")

@@ -25,8 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txclock.llm.components import connected_components
+from txclock.llm.stored import stored
 from txclock.llm.text import WordHashes, as_long, column_bytes, join_small, shingle_set
-from txclock.session import materialize
 
 FREQUENCY_CELLS = 1 << 20
 BLOCK = 256
@@ -247,8 +247,8 @@ def similar_documents(docs: DataFrame, threshold_percent: int = 75, width: int =
     """
     threshold = threshold_percent / 100
     docs = docs.select("doc_id", "text").where("doc_id is not null")
-    summaries = materialize(set_summaries(docs, threshold, width))
-    lists = materialize(index_lists(summaries, threshold))
+    summaries = stored(set_summaries(docs, threshold, width))
+    lists = stored(index_lists(summaries, threshold))
 
     # a list's head is the set that most lists hold: edited copies have shingles of their own
     degrees = lists.groupBy("id").agg(F.count("*").alias("degree"))
@@ -256,44 +256,44 @@ def similar_documents(docs: DataFrame, threshold_percent: int = 75, width: int =
         F.max(F.struct("degree", "id"))["id"].alias("a"))
     to_heads = lists.join(firsts, "token").where("a != id").select("a", F.col("id").alias("b")).distinct()
     family_floor = 2 * threshold - 1
-    head_pairs = materialize(possible_pairs(to_heads, summaries, max(family_floor, 0.1)))
-    sets = materialize(_needed_sets(docs, summaries, head_pairs, width))
+    head_pairs = stored(possible_pairs(to_heads, summaries, max(family_floor, 0.1)))
+    sets = stored(_needed_sets(docs, summaries, head_pairs, width))
     is_link = F.col("common") * 100 >= F.col("joint") * threshold_percent
-    compared = materialize(similarities(head_pairs, sets))
+    compared = stored(similarities(head_pairs, sets))
     links = compared.where(is_link).select("a", "b")
-    groups = materialize(connected_components(links)).withColumnRenamed("node", "id")
+    groups = stored(connected_components(links)).withColumnRenamed("node", "id")
 
     # the family of a set is that of the head it resembles most
     closeness = F.col("common") / F.col("joint")
     families = compared.where(closeness >= family_floor).groupBy("b").agg(
         F.max(F.struct(closeness.alias("s"), "a"))["a"].alias("family")).withColumnRenamed("b", "id")
     placed = families.join(groups, "id", "left").select("id", "family", F.coalesce("component", "id").alias("component"))
-    placed = materialize(placed.join(groups.toDF("family", "main"), "family", "left")
+    placed = stored(placed.join(groups.toDF("family", "main"), "family", "left")
                          .withColumn("waits", F.col("component") != F.coalesce("main", "family")))
     waiting = placed.where("waits").groupBy("family").agg(F.count("*").alias("waiting"))
     counts = placed.groupBy("family").agg(F.count("*").alias("members")).join(waiting, "family")
     members = placed.join(counts, "family").join(sets, "id").withColumn(
         "block", F.pmod(F.hash("id"), F.ceil(F.col("members") / BLOCK).cast("int")))
     packed = members.groupBy("family", "block", "waits").agg(F.collect_list(F.struct("id", "shingles")).alias("sets"))
-    packed = materialize(packed)
+    packed = stored(packed)
     blocks = packed.where("waits").select("family", F.col("sets").alias("left")).join(
         packed.select("family", F.col("sets").alias("right")), "family")
-    links = materialize(links.union(block_links(blocks, threshold_percent)))
-    groups = materialize(connected_components(links)).withColumnRenamed("node", "id")
+    links = stored(links.union(block_links(blocks, threshold_percent)))
+    groups = stored(connected_components(links)).withColumnRenamed("node", "id")
 
     # what is left are pairs of different groups and families that share a list
     entries = (lists.join(groups, "id", "left").join(families, "id", "left")
                .select("token", "id", "n", "pos", F.coalesce("component", "id").alias("component"),
                        F.coalesce("family", "id").alias("family")))
     several = entries.groupBy("token").agg(F.min("component").alias("x"), F.max("component").alias("y"))
-    entries = materialize(entries.join(several.where("x < y").select("token"), "token"))
+    entries = stored(entries.join(several.where("x < y").select("token"), "token"))
     across = ((F.col("l.token") == F.col("r.token")) & (F.col("l.component") < F.col("r.component"))
               & (F.col("l.family") != F.col("r.family")) & _reachable(threshold, "l", "r"))
     open_pairs = entries.alias("l").join(entries.alias("r"), across).select(
         F.col("l.id").alias("a"), F.col("r.id").alias("b")).distinct()
-    open_pairs = materialize(possible_pairs(open_pairs, summaries, threshold))
+    open_pairs = stored(possible_pairs(open_pairs, summaries, threshold))
     more = similarities(open_pairs, _needed_sets(docs, summaries, open_pairs, width)).where(is_link).select("a", "b")
-    groups = materialize(connected_components(links.union(more))).withColumnRenamed("node", "id")
+    groups = stored(connected_components(links.union(more))).withColumnRenamed("node", "id")
 
     grouped = summaries.where("n > 0").select("doc_id", "id").join(groups, "id", "left").select(
         "doc_id", "id", F.coalesce("component", "id").alias("component"))

@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txclock.llm.stored import stored
 from txclock.llm.text import join_small
-from txclock.session import materialize
 
 KINDS = ("email", "ip", "card", "phone")
 EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"
@@ -107,7 +107,7 @@ def confident_patterns(found: DataFrame, least: float, support: int, rounds: int
     others = found.select(F.explode("others").alias("s")).select("s.pattern", "s.token", F.lit(0.0).alias("known"))
     graph = seeds.union(others).where("pattern != ''").groupBy("pattern", "token").agg(F.max("known").alias("known"))
     seeded = graph.groupBy("pattern").agg(F.sum("known").alias("seeds")).where(F.col("seeds") >= support)
-    graph = materialize(graph.join(seeded.select("pattern"), "pattern"))
+    graph = stored(graph.join(seeded.select("pattern"), "pattern"))
     scores = graph.groupBy("pattern").agg(F.avg("known").alias("score"))
     for _ in range(rounds):
         instances = graph.join(scores, "pattern").groupBy("token").agg(
@@ -126,7 +126,7 @@ def find_personal_data(docs: DataFrame, least: float = 0.8, support: int = 5, ro
     A null or empty text has none. Rows without a doc_id are left out; a
     repeated row gives a repeated result.
     """
-    found = materialize(occurrences(docs.where("doc_id is not null")))
+    found = stored(occurrences(docs.where("doc_id is not null")))
     patterns = confident_patterns(found, least, support, rounds)
     revealed = found.select("doc_id", F.explode("others").alias("o")).select("doc_id", "o.*").join(patterns, "pattern")
     span = F.struct("start", F.lit(len(KINDS)).alias("rank"), "end", F.lit("context").alias("kind"))

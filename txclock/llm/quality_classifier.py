@@ -11,8 +11,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txclock.llm.stored import stored
 from txclock.llm.term_blocks import block_terms, document_sums, term_blocks
-from txclock.session import materialize
 
 CHARACTERS = 0x110000
 STEADY_CHARACTERS = 200
@@ -54,7 +54,7 @@ def log_probabilities(trained: DataFrame, asked: DataFrame) -> DataFrame:
     suffix, last = (1 << 42) - 1, (1 << 21) - 1
     three = trained.select(F.col("term").alias("gram"), F.shiftright("term", 21).alias("c3"), "n")
     two = three.groupBy(F.col("gram").bitwiseAND(suffix).alias("gram")).agg(F.count("*").alias("n"))
-    two = materialize(two.withColumn("c2", F.shiftright("gram", 21)))
+    two = stored(two.withColumn("c2", F.shiftright("gram", 21)))
     one = two.groupBy(F.col("gram").bitwiseAND(last).alias("gram")).agg(F.count("*").alias("n")).withColumn("c1", F.lit(0))
     (p3, left3), (p2, left2), (p1, left1) = _order(three, "c3", "3"), _order(two, "c2", "2"), _order(one, "c1", "1")
     term = F.col("term")
@@ -75,7 +75,7 @@ def text_perplexity(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     marked = docs.select("doc_id", "text").join(
         trusted.select("doc_id", F.lit(True).alias("learn")).distinct(), "doc_id", "left").fillna(False, ["learn"])
     blocks = term_blocks(marked, character_trigrams, "long")
-    counts = materialize(block_terms(blocks).groupBy("term").agg(F.sum("learned").alias("n")))
+    counts = stored(block_terms(blocks).groupBy("term").agg(F.sum("learned").alias("n")))
     return document_sums(blocks, log_probabilities(counts.where("n > 0"), counts.select("term"))).withColumnRenamed(
         "n_terms", "n_chars")
 
@@ -94,7 +94,7 @@ def classify_quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.99
     are left out.
     """
     docs = docs.where("doc_id is not null")
-    scored = materialize(text_perplexity(docs, trusted).join(
+    scored = stored(text_perplexity(docs, trusted).join(
         docs.select("doc_id", "lang").dropDuplicates(["doc_id"]), "doc_id"))
     scored = scored.withColumn("rate", -F.col("log_p") / F.nullif("n_chars", F.lit(0)))
     known = scored.where("learn and n_chars > 0")

@@ -22,8 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txclock.llm.stored import stored
 from txclock.llm.text import WordHashes, as_long, column_bytes, scrambled, window_hashes
-from txclock.session import materialize
 
 SLICES = 64
 
@@ -142,5 +142,5 @@ def without_repeated_passages(docs: DataFrame, width: int = 50, sketch_bits: int
                 [batch.column("doc_id"), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()),
                  pa.array(kept, pa.binary()).cast(pa.string())], ["doc_id", "n_words", "n_removed", "kept"])
 
-    return docs.join(materialize(starts), "doc_id", "left").mapInArrow(
+    return docs.join(stored(starts), "doc_id", "left").mapInArrow(
         cut, "doc_id long, n_words long, n_removed long, kept string")

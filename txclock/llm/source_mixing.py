@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txclock.llm.stored import stored
 from txclock.llm.text import WordHashes, column_bytes, join_small
-from txclock.session import materialize
 
 FEATURE_BITS = 15
 
@@ -132,7 +132,7 @@ def mix_sources(docs: DataFrame, labelled: DataFrame, targets: dict[str, float],
     shares = np.array([targets[d] for d in domains], float)
     docs = docs.select("doc_id", "text").where("doc_id is not null")
     known = join_small(docs, labelled.select("doc_id", "domain").where("domain is not null").distinct(), "inner")
-    soft = materialize(memberships(docs, *word_weights(known.select("text", "domain"), domains)))
+    soft = stored(memberships(docs, *word_weights(known.select("text", "domain"), domains)))
     names = F.array(*map(F.lit, domains))
     return fitted_rates(soft, shares / shares.sum(), tolerance, most_steps).select(
         "doc_id", "n_tokens", F.map_from_arrays(names, "p").alias("memberships"), "rate")

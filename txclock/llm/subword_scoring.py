@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txclock.llm.stored import stored
 from txclock.llm.term_blocks import block_terms, document_sums, term_blocks
-from txclock.session import materialize
 
 END = "\n"  # no word holds a line break
 
@@ -78,7 +78,7 @@ def score_documents(docs: DataFrame, held_out, model_file: str | None = None) ->
         return [*text.lower().split(), END.encode()], None
 
     blocks = term_blocks(docs.withColumn("learn", ~F.col("held_out")), words, "string")
-    counts = materialize(block_terms(blocks).groupBy("term").agg(F.sum("learned").alias("c")))
+    counts = stored(block_terms(blocks).groupBy("term").agg(F.sum("learned").alias("c")))
     size = counts.agg(F.coalesce(F.sum("c"), F.lit(0)).alias("N"), F.count_if(F.col("c") > 0).alias("V")).first()
     n, v = size["N"], size["V"]
 

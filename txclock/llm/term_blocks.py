@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txclock.llm.stored import stored
 from txclock.llm.text import column_bytes
-from txclock.session import materialize
 
 
 class TermNumbers(dict):
@@ -33,7 +33,7 @@ def term_blocks(docs: DataFrame, terms_of: Callable, term_type: str) -> DataFram
 
     `terms_of(text)` gives a text's terms and either their counts or None for
     one each. `learned` sums a term's counts over the block's documents whose
-    `learn` is true. The result is materialised, as several steps read it.
+    `learn` is true. The result is stored, as several steps read it.
     """
     arrow_type = {"string": pa.string(), "long": pa.int64()}[term_type]
 
@@ -61,7 +61,7 @@ def term_blocks(docs: DataFrame, terms_of: Callable, term_type: str) -> DataFram
     blocks = docs.select("doc_id", "text", "learn").mapInArrow(
         encode, "doc_ids array<long>, learn array<boolean>, sizes array<long>, own binary, counts binary, "
                 f"terms array<{term_type}>, learned array<long>")
-    return materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
+    return stored(blocks.withColumn("block", F.monotonically_increasing_id()))
 
 
 def block_terms(blocks: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txclock.llm.components import connected_components
-from txclock.session import materialize
+from txclock.llm.stored import stored
 
 SIGNATURE_BITS = 256
 ORDERS = 24
@@ -143,7 +143,7 @@ def link_counts(nodes: DataFrame, groups: DataFrame, threshold: float) -> DataFr
     """(id, n_links): for each vector of a group, how many copies of others it links with."""
     placed = nodes.join(groups.toDF("id", "component"), "id")
     sizes = placed.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    packed = materialize(placed.join(sizes, "component").groupBy("component", F.pmod(F.hash("id"), "blocks").alias("block")).agg(
+    packed = stored(placed.join(sizes, "component").groupBy("component", F.pmod(F.hash("id"), "blocks").alias("block")).agg(
         F.collect_list(F.struct("id", "vector", "copies")).alias("held")))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,25 +168,25 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93, most_rou
     different lengths. Equal vectors are compared once. Rows without a vec_id
     are left out; vec_id must be unique.
     """
-    known = materialize(valid_vectors(vectors))
-    nodes = materialize(known.groupBy("label", "vector").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")))
+    known = stored(valid_vectors(vectors))
+    nodes = stored(known.groupBy("label", "vector").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")))
     near_enough = 2 * threshold**2 - 1  # the least cosine of two vectors that both link with a third
     graph = links = groups = None
     for seed in range(most_rounds):
         found = cosines(adjacent_pairs(nodes, threshold, seed), nodes, near_enough)
-        graph = materialize(found if graph is None else graph.union(found).distinct())
+        graph = stored(found if graph is None else graph.union(found).distinct())
         while True:
             links = graph.where(F.col("cosine") >= threshold).select("a", "b")
-            groups = materialize(connected_components(links))
-            more = materialize(cosines(neighbours_of_neighbours(graph, groups), nodes, near_enough))
+            groups = stored(connected_components(links))
+            more = stored(cosines(neighbours_of_neighbours(graph, groups), nodes, near_enough))
             if more.isEmpty():
                 break
-            graph = materialize(graph.union(more))
-        missed = materialize(missing_links(nodes, groups, threshold))
+            graph = stored(graph.union(more))
+        missed = stored(missing_links(nodes, groups, threshold))
         if missed.isEmpty():
             break
-        graph = materialize(graph.union(missed.select(F.least("a", "b"), F.greatest("a", "b"), F.lit(threshold))))
-        groups = materialize(connected_components(graph.where(F.col("cosine") >= threshold).select("a", "b")))
+        graph = stored(graph.union(missed.select(F.least("a", "b"), F.greatest("a", "b"), F.lit(threshold))))
+        groups = stored(connected_components(graph.where(F.col("cosine") >= threshold).select("a", "b")))
     counted = nodes.select("id", "label", "vector", "copies").join(groups.toDF("id", "component"), "id", "left").join(
         link_counts(nodes, groups, threshold), "id", "left")
     placed = known.join(counted, ["label", "vector"]).select(

@@ -19,7 +19,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txclock.session import materialize, scratch_path
+from txclock.llm.stored import stored
+from txclock.session import scratch_path
 
 FRAME_BYTES = 1 << 20
 SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1
@@ -33,7 +34,7 @@ def record_types(pages: DataFrame, least_bytes: int = 1000) -> DataFrame:
     page_id is stored; the others refer to it. Smaller ones are all stored.
     """
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
-    known = materialize(pages.select("page_id", F.sha1(payload).alias("digest"), F.length(payload).cast("long").alias("payload_bytes")))
+    known = stored(pages.select("page_id", F.sha1(payload).alias("digest"), F.length(payload).cast("long").alias("payload_bytes")))
     stored = known.where(F.col("payload_bytes") >= least_bytes).groupBy("digest").agg(
         F.max("page_id").alias("last"), F.count("*").alias("copies")).where("copies > 1")
     return known.join(stored.drop("copies"), "digest", "left").select(
@@ -104,7 +105,7 @@ def write_bundles(pages: DataFrame, folder: str, least_bytes: int = 1000) -> Dat
             yield pa.RecordBatch.from_arrays([columns[0], columns[1], *(c.cast(pa.int32()) for c in columns[2:])],
                                              ["page_id", "bundle", "frame", "offset", "length"])
 
-    return materialize(typed.mapInArrow(write, INDEX))
+    return stored(typed.mapInArrow(write, INDEX))
 
 
 def read_records(index: DataFrame, folder: str) -> DataFrame:
