@@ -35,9 +35,9 @@ def record_types(pages: DataFrame, least_bytes: int = 1000) -> DataFrame:
     """
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
     known = stored(pages.select("page_id", F.sha1(payload).alias("digest"), F.length(payload).cast("long").alias("payload_bytes")))
-    stored = known.where(F.col("payload_bytes") >= least_bytes).groupBy("digest").agg(
+    shared = known.where(F.col("payload_bytes") >= least_bytes).groupBy("digest").agg(
         F.max("page_id").alias("last"), F.count("*").alias("copies")).where("copies > 1")
-    return known.join(stored.drop("copies"), "digest", "left").select(
+    return known.join(shared.drop("copies"), "digest", "left").select(
         "page_id", "digest", "payload_bytes", F.when(F.col("last") != F.col("page_id"), F.col("last")).alias("refers_to"))
 
 
@@ -137,12 +137,12 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
                 rows = []
                 for place in row["records"]:
                     headers, payload = _parsed(plain[place["offset"]:place["offset"] + place["length"]])
-                    stored = headers["WARC-Type"] == "response"
+                    whole = headers["WARC-Type"] == "response"
                     rows.append({
                         "page_id": int(headers["X-Page-ID"]), "url": headers["WARC-Target-URI"], "record_type": headers["WARC-Type"],
-                        "refers_to": None if stored else int(headers["X-Refers-To-Page-ID"]), "payload": payload if stored else None,
-                        "payload_bytes": len(payload) if stored else int(headers["X-Payload-Length"]),
-                        "payload_digest": hashlib.sha1(payload).hexdigest() if stored else headers["WARC-Payload-Digest"].removeprefix("sha1:")})
+                        "refers_to": None if whole else int(headers["X-Refers-To-Page-ID"]), "payload": payload if whole else None,
+                        "payload_bytes": len(payload) if whole else int(headers["X-Payload-Length"]),
+                        "payload_digest": hashlib.sha1(payload).hexdigest() if whole else headers["WARC-Payload-Digest"].removeprefix("sha1:")})
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
     schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64()),
