@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from txclock.llm.stored import stored
 
 
-
 def connected_components(links: DataFrame) -> DataFrame:
     """Label every linked node with the smallest node it can reach.
 

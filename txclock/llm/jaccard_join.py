@@ -61,12 +61,13 @@ def frequency_classes(docs: DataFrame, width: int) -> np.ndarray:
 
 
 def set_summaries(docs: DataFrame, threshold: float, width: int) -> DataFrame:
-    """Per document: set size n, set id, bitmap and the rarest shingles.
+    """Per document: set size n, set id and bitmap; per batch of documents, their rarest shingles.
 
     Equal sets have the same id, a 64-bit hash. The bitmap has at least two
     bits for each shingle. A set of n shingles can only reach the threshold
     with a set that shares one of its n - ceil(threshold * n) + 1 rarest ones.
-    Of equal sets in a task, one brings its shingles to the index.
+    Of equal sets in a task, one brings its shingles to the index. `pack` is
+    filled in a batch's first row and holds these shingles for the whole batch.
     """
     classes = docs.sparkSession.sparkContext.broadcast(frequency_classes(docs, width))
 
@@ -86,13 +87,77 @@ def set_summaries(docs: DataFrame, threshold: float, width: int) -> DataFrame:
                 bits[(shingles & np.uint64(len(bits) - 1)).astype(np.int64)] = True
                 bitmaps.append(np.packbits(bits, bitorder="little").tobytes() if kept else b"")
                 prefixes.append(as_long(shingles[np.argsort(rank, kind="stable")[:kept]]))
+            pack = {"ids": as_long(np.array(ids, np.uint64)), "sizes": sizes, "kept": [len(x) for x in prefixes],
+                    "tokens": b"".join(x.tobytes() for x in prefixes)}
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int32()), pa.array(as_long(np.array(ids, np.uint64))),
-                 pa.array(bitmaps, pa.binary()), pa.array(prefixes, pa.list_(pa.int64()))],
-                ["doc_id", "n", "id", "bitmap", "prefix"])
+                [batch.column("doc_id"), pa.array(sizes, pa.int32()), pa.array(pack["ids"]), pa.array(bitmaps, pa.binary()),
+                 pa.array([pack, *[None] * (len(sizes) - 1)][:len(sizes)], pack_type)], ["doc_id", "n", "id", "bitmap", "pack"])
 
+    pack_type = pa.struct([("ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int32())), ("kept", pa.list_(pa.int32())),
+                           ("tokens", pa.binary())])
     return docs.select("doc_id", "text").mapInArrow(
-        summarise, "doc_id long, n int, id long, bitmap binary, prefix array<long>")
+        summarise, "doc_id long, n int, id long, bitmap binary, "
+                   "pack struct<ids:array<long>,sizes:array<int>,kept:array<int>,tokens:binary>").withColumn(
+        "pack_id", F.when(F.col("pack").isNotNull(), F.monotonically_increasing_id()))
+
+
+def repeated_entries(summaries: DataFrame) -> DataFrame:
+    """Index entries (token, id, n, pos) without tokens that only one set has.
+
+    Most shingles occur once. Each pack first sends its distinct tokens alone,
+    six bytes each and sorted into slots by their leading bits. A slot answers
+    with one bit per token: whether another pack has it too. Only then do
+    entries with their sets become rows.
+    """
+    packs = summaries.where("pack is not null").select("pack_id", "pack.*")
+    size = packs.agg(F.coalesce(F.sum(F.length("tokens")), F.lit(0))).first()[0]
+    slot_bits = max(10, (size >> 24).bit_length())
+
+    def slots(tokens: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Distinct tokens, where each token went, their counts, the slots used and their bounds."""
+        distinct, place, counts = np.unique(np.frombuffer(tokens, np.uint64), return_inverse=True, return_counts=True)
+        used, starts = np.unique(distinct >> np.uint64(64 - slot_bits), return_index=True)
+        return distinct, place, counts, used.astype(np.int64), np.append(starts, len(distinct))
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for pack_id, tokens in zip(batch.column("pack_id").to_pylist(), batch.column("tokens").to_pylist(), strict=True):
+                distinct, _, _, used, bounds = slots(tokens)
+                short = (distinct << np.uint64(slot_bits) >> np.uint64(16)).view(np.uint8).reshape(-1, 8)[:, :6]
+                yield pa.RecordBatch.from_pydict({
+                    "slot": used, "pack_id": np.full(len(used), pack_id, np.int64),
+                    "tokens": pa.array([short[i:j].tobytes() for i, j in zip(bounds, bounds[1:])], pa.binary())})
+
+    def answer(table: pa.Table) -> pa.Table:
+        held = table.column("tokens").to_pylist()
+        ends = np.cumsum([len(x) // 6 for x in held])
+        wide = np.zeros((ends[-1], 8), np.uint8)
+        wide[:, :6] = np.frombuffer(b"".join(held), np.uint8).reshape(-1, 6)
+        _, place, counts = np.unique(wide.view(np.uint64).reshape(-1), return_inverse=True, return_counts=True)
+        bits = [np.packbits(x).tobytes() for x in np.split(counts[place] > 1, ends[:-1])]
+        return pa.table({"pack_id": table.column("pack_id"), "slot": table.column("slot"), "often": pa.array(bits, pa.binary())})
+
+    def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                tokens = batch.column("tokens")[row].as_py()
+                _, place, counts, used, bounds = slots(tokens)
+                often, at = counts > 1, dict(zip(used.tolist(), zip(bounds, bounds[1:]), strict=True))
+                for reply in batch.column("replies")[row].as_py():
+                    i, j = at[reply["slot"]]
+                    often[i:j] |= np.unpackbits(np.frombuffer(reply["often"], np.uint8), count=j - i).astype(bool)
+                ids, sizes, kept = (batch.column(c)[row].values.to_numpy() for c in ("ids", "sizes", "kept"))
+                of = np.repeat(np.arange(len(ids)), kept)
+                pos = np.arange(len(of)) - np.repeat(np.cumsum(kept) - kept, kept)
+                keep = np.flatnonzero(often[place])
+                yield pa.RecordBatch.from_pydict({"token": np.frombuffer(tokens, np.int64)[keep], "id": ids[of[keep]],
+                                                  "n": sizes[of[keep]], "pos": pos[keep].astype(np.int32)})
+
+    sent = packs.select("pack_id", "tokens").where("length(tokens) > 0").mapInArrow(
+        send, "slot long, pack_id long, tokens binary")
+    answers = stored(sent.groupBy("slot").applyInArrow(answer, "pack_id long, slot long, often binary"))
+    replies = answers.groupBy("pack_id").agg(F.collect_list(F.struct("slot", "often")).alias("replies"))
+    return packs.join(replies, "pack_id").mapInArrow(enter, "token long, id long, n int, pos int")
 
 
 def index_lists(summaries: DataFrame, threshold: float) -> DataFrame:
@@ -106,7 +171,7 @@ def index_lists(summaries: DataFrame, threshold: float) -> DataFrame:
     """
     share = threshold / (1 + threshold)
     late = (F.col("n") - F.col("pos") < 2 * share * F.col("n") - 1e-6).alias("late")
-    entries = summaries.select("id", "n", F.posexplode("prefix").alias("pos", "token")).select("token", late, "id", "n", "pos")
+    entries = repeated_entries(summaries).select("token", late, "id", "n", "pos")
 
     def useful(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Filter a partition sorted by token and block; one entry waits for the next batch."""
@@ -252,10 +317,12 @@ def similar_documents(docs: DataFrame, threshold_percent: int = 75, width: int =
 
     # a list's head is the set that most lists hold: edited copies have shingles of their own
     degrees = lists.groupBy("id").agg(F.count("*").alias("degree"))
-    firsts = lists.select("token", "id").join(degrees, "id").groupBy("token").agg(
-        F.max(F.struct("degree", "id"))["id"].alias("a"))
-    to_heads = lists.join(firsts, "token").where("a != id").select("a", F.col("id").alias("b")).distinct()
+    firsts = lists.select("token", "id", "n").join(degrees, "id").groupBy("token").agg(
+        F.max(F.struct("degree", "id", "n")).alias("head"))
     family_floor = 2 * threshold - 1
+    of_like_size = F.least("n", "head.n") >= family_floor * F.greatest("n", "head.n")
+    to_heads = lists.join(firsts, "token").where(of_like_size & (F.col("head.id") != F.col("id"))).select(
+        F.col("head.id").alias("a"), F.col("id").alias("b")).distinct()
     head_pairs = stored(possible_pairs(to_heads, summaries, max(family_floor, 0.1)))
     sets = stored(_needed_sets(docs, summaries, head_pairs, width))
     is_link = F.col("common") * 100 >= F.col("joint") * threshold_percent
