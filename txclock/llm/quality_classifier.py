@@ -1,28 +1,36 @@
-"""Tell well-formed text from junk by its perplexity under a model of trusted text.
+"""Tell well-formed, harmless text from the rest by its perplexity under a model of trusted text.
 
 The model is an interpolated modified Kneser-Ney model of characters, of order
-three. Its counts are tables spread over the cluster: every probability comes
-from joins on n-grams, and documents look theirs up block by block.
+five. Its counts are tables spread over the cluster: every probability comes
+from joins on n-grams, and documents look theirs up block by block. Trusted
+texts that the model does not learn from show which perplexities are usual.
 """
 
 from __future__ import annotations
 
+import math
+from functools import partial
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txclock.llm.stored import stored
 from txclock.llm.term_blocks import block_terms, document_sums, term_blocks
+from txclock.llm.text import scrambled, window_hashes
 
 CHARACTERS = 0x110000
 STEADY_CHARACTERS = 200
+HELD_OUT = 3
 
 
-def character_trigrams(text: bytes) -> tuple[list[int], np.ndarray]:
-    """Distinct trigrams, packed in 21 bits a character, and their counts; line breaks pad the start."""
-    codes = np.frombuffer(("\n\n" + text.decode()).encode("utf-32-le"), np.uint32).astype(np.int64)
-    packed, counts = np.unique(codes[:-2] << 42 | codes[1:-1] << 21 | codes[2:], return_counts=True)
-    return packed.tolist(), counts
+def character_ngrams(text: bytes, order: int) -> tuple[list[bytes], np.ndarray]:
+    """Distinct runs of `order` characters and their counts; line breaks pad the start."""
+    padded = b"\n" * (order - 1) + text
+    codes = np.frombuffer(padded.decode().encode("utf-32-le"), np.uint32).astype(np.uint64)
+    starts = np.append(np.flatnonzero(np.frombuffer(padded, np.uint8) & 0xC0 != 0x80), len(padded))
+    _, first, counts = np.unique(window_hashes(scrambled(codes + np.uint64(1)), order), return_index=True, return_counts=True)
+    return [padded[a:b] for a, b in zip(starts[first].tolist(), starts[first + order].tolist(), strict=True)], counts
 
 
 def _discounts(counts: DataFrame) -> tuple[float, float, float]:
@@ -35,82 +43,88 @@ def _discounts(counts: DataFrame) -> tuple[float, float, float]:
         (1, 1 - 2 * y * n2 / n1), (2, 2 - 3 * y * n3 / n2), (3, 3 - 4 * y * n4 / n3)))
 
 
-def _order(counts: DataFrame, context: str, name: str) -> tuple[DataFrame, DataFrame]:
+def _order(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Discounted probabilities of n-grams, and per context the mass left for shorter ones."""
     d1, d2, d3 = _discounts(counts)
     discount = F.when(F.col("n") == 1, d1).when(F.col("n") == 2, d2).otherwise(d3)
     counts = counts.withColumn("d", F.least(discount, "n"))
-    totals = counts.groupBy(context).agg(F.sum("n").alias("total"), (F.sum("d") / F.sum("n")).alias(f"left{name}"))
-    return (counts.join(totals, context).select("gram", ((F.col("n") - F.col("d")) / F.col("total")).alias(f"p{name}")),
-            totals.select(context, f"left{name}"))
+    totals = counts.groupBy("context").agg(F.sum("n").alias("total"), (F.sum("d") / F.sum("n")).alias("left"))
+    return (counts.join(totals, "context").select("gram", ((F.col("n") - F.col("d")) / F.col("total")).alias("p")),
+            totals.select("context", "left"))
 
 
-def log_probabilities(trained: DataFrame, asked: DataFrame) -> DataFrame:
-    """(term, log_p) for each trigram in `asked` (term), from counts in `trained` (term, n).
+def log_probabilities(trained: DataFrame, asked: DataFrame, order: int) -> DataFrame:
+    """(term, log_p) for each n-gram in `asked` (term), from counts in `trained` (term, n).
 
-    Trigrams use plain counts; shorter n-grams count the different characters
-    before them. What is left at the end is shared by all characters alike.
+    The longest n-grams use plain counts; shorter ones count the different
+    characters before them. What is left at the end is shared by all characters
+    alike. Tables by single characters are small and go to every executor.
     """
-    suffix, last = (1 << 42) - 1, (1 << 21) - 1
-    three = trained.select(F.col("term").alias("gram"), F.shiftright("term", 21).alias("c3"), "n")
-    two = three.groupBy(F.col("gram").bitwiseAND(suffix).alias("gram")).agg(F.count("*").alias("n"))
-    two = stored(two.withColumn("c2", F.shiftright("gram", 21)))
-    one = two.groupBy(F.col("gram").bitwiseAND(last).alias("gram")).agg(F.count("*").alias("n")).withColumn("c1", F.lit(0))
-    (p3, left3), (p2, left2), (p1, left1) = _order(three, "c3", "3"), _order(two, "c2", "2"), _order(one, "c1", "1")
-    term = F.col("term")
-    found = (asked.withColumn("c3", F.shiftright(term, 21)).withColumn("g2", term.bitwiseAND(suffix))
-             .withColumn("c2", F.shiftright(term.bitwiseAND(suffix), 21)).withColumn("g1", term.bitwiseAND(last))
-             .withColumn("c1", F.lit(0))
-             .join(p3.withColumnRenamed("gram", "term"), "term", "left").join(left3, "c3", "left")
-             .join(p2.withColumnRenamed("gram", "g2"), "g2", "left").join(left2, "c2", "left")
-             .join(p1.withColumnRenamed("gram", "g1"), "g1", "left").join(left1, "c1", "left"))
+    counts, found = trained.select(F.col("term").alias("gram"), "n"), asked
+    for k in range(order, 0, -1):
+        counts = stored(counts.withColumn("context", F.substring("gram", 1, k - 1)))
+        p, left = _order(counts)
+        p, left = p.toDF("gram", f"p{k}"), left.toDF("context", f"left{k}")
+        found = (found.withColumn("gram", F.substring("term", order - k + 1, k))
+                 .withColumn("context", F.substring("term", order - k + 1, k - 1))
+                 .join(F.broadcast(p) if k == 1 else p, "gram", "left")
+                 .join(F.broadcast(left) if k <= 2 else left, "context", "left").drop("gram", "context"))
+        counts = counts.groupBy(F.substring("gram", 2, k - 1).alias("gram")).agg(F.count("*").alias("n"))
     p = F.lit(1 / CHARACTERS)
-    for k in "123":  # an unseen context leaves everything to the shorter n-gram
+    for k in range(1, order + 1):  # an unseen context leaves everything to the shorter n-gram
         p = F.coalesce(f"p{k}", F.lit(0.0)) + F.coalesce(f"left{k}", F.lit(1.0)) * p
     return found.select("term", F.log(p).alias("log_p"))
 
 
-def text_perplexity(docs: DataFrame, trusted: DataFrame) -> DataFrame:
-    """Per document (doc_id, learn, n_chars, log_p): log-probability under the trusted documents."""
-    marked = docs.select("doc_id", "text").join(
-        trusted.select("doc_id", F.lit(True).alias("learn")).distinct(), "doc_id", "left").fillna(False, ["learn"])
-    blocks = term_blocks(marked, character_trigrams, "long")
+def text_perplexity(docs: DataFrame, order: int) -> DataFrame:
+    """Per document (doc_id, learn, n_chars, log_p): log-probability under the documents whose `learn` is true."""
+    blocks = term_blocks(docs, partial(character_ngrams, order=order), "string")
     counts = stored(block_terms(blocks).groupBy("term").agg(F.sum("learned").alias("n")))
-    return document_sums(blocks, log_probabilities(counts.where("n > 0"), counts.select("term"))).withColumnRenamed(
+    return document_sums(blocks, log_probabilities(counts.where("n > 0"), counts.select("term"), order)).withColumnRenamed(
         "n_terms", "n_chars")
 
 
-def classify_quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.99) -> DataFrame:
+def classify_quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.99, order: int = 5) -> DataFrame:
     """Keep or reject every document by its perplexity among texts of its language.
 
     `docs` needs doc_id, text and lang, `trusted` the doc_id of texts known to be
-    good; other columns are ignored. A text's bits per character are steadied
-    with 200 characters of the trusted median, since short texts vary. A text is
-    rejected when it lies further above its language's quantile of trusted texts
-    than that quantile lies above the median. Returns (doc_id, lang, n_chars,
-    perplexity, threshold, keep). Languages without trusted texts, null among
-    them, use all trusted texts; with no trusted text at all, everything stays.
-    A null or empty text has perplexity null and stays. Rows without a doc_id
-    are left out.
+    good; other columns are ignored. The model learns from two thirds of the
+    trusted texts; the others, chosen by a hash of the text so that copies stay
+    together, set the cut-offs. A text's nats per character are steadied with
+    200 characters of its language's median, since short texts vary. A text is
+    rejected when it lies above its language's quantile of held-out texts.
+    Returns (doc_id, lang, n_chars, perplexity, threshold, keep).
+
+    A quantile needs enough texts, 100 for 0.99. Languages with fewer, null
+    among them, use the quantile of all languages' distances from their medians.
+    If even all together are too few, Cantelli's inequality gives the limit: no
+    distribution of the same mean and deviation has more texts above it.
+    With no held-out text at all, everything stays. A null or empty text has
+    perplexity null and stays. Rows without a doc_id are left out.
     """
     docs = docs.where("doc_id is not null")
-    scored = stored(text_perplexity(docs, trusted).join(
-        docs.select("doc_id", "lang").dropDuplicates(["doc_id"]), "doc_id"))
+    marked = docs.select("doc_id", "text", "lang").join(
+        trusted.select("doc_id", F.lit(True).alias("good")).distinct(), "doc_id", "left").fillna(False, ["good"])
+    held_out = F.pmod(F.xxhash64("text"), F.lit(HELD_OUT)) == 0
+    scored = stored(text_perplexity(marked.withColumn("learn", F.col("good") & ~held_out), order).drop("learn").join(
+        marked.select("doc_id", "lang", (F.col("good") & held_out).alias("held_out")).dropDuplicates(["doc_id"]), "doc_id"))
     scored = scored.withColumn("rate", -F.col("log_p") / F.nullif("n_chars", F.lit(0)))
-    known = scored.where("learn and n_chars > 0")
-    middle, overall = (known.groupBy(*by).agg(F.percentile_approx("rate", 0.5, 1000).alias("median")) for by in (["lang"], []))
-    overall = overall.withColumnRenamed("median", "median_all")
+    known = scored.where("held_out and n_chars > 0")
+    median = F.percentile_approx("rate", 0.5, 1000)
+    middle, overall = known.groupBy("lang").agg(median.alias("median")), known.agg(median.alias("median_all"))
 
     def steady(frame: DataFrame) -> DataFrame:
         frame = frame.join(F.broadcast(middle), frame["lang"].eqNullSafe(middle["lang"]), "left").drop(middle["lang"])
         frame = frame.crossJoin(F.broadcast(overall)).withColumn("median", F.coalesce("median", "median_all"))
-        return frame.withColumn("steady", (F.col("rate") * F.col("n_chars") + F.col("median") * STEADY_CHARACTERS)
-                                / (F.col("n_chars") + STEADY_CHARACTERS))
+        return frame.withColumn("above", (F.col("rate") - F.col("median")) * F.col("n_chars") / (F.col("n_chars") + STEADY_CHARACTERS))
 
-    high = F.percentile_approx("steady", quantile, 10000).alias("high")
-    highs, high_all = steady(known).groupBy("lang").agg(high), steady(known).agg(high).toDF("high_all")
+    high, enough = F.percentile_approx("above", quantile, 10000), F.count("*") * (1 - quantile) >= 1 - 1e-9
+    highs = steady(known).groupBy("lang").agg(F.when(enough, high).alias("high"))
+    high_all = steady(known).agg(F.when(enough, high).otherwise(
+        F.avg("above") + math.sqrt(quantile / (1 - quantile)) * F.stddev_pop("above")).alias("high_all"))
     judged = steady(scored)
     judged = judged.join(F.broadcast(highs), judged["lang"].eqNullSafe(highs["lang"]), "left").drop(highs["lang"]).crossJoin(
-        F.broadcast(high_all)).withColumn("threshold", 2 * F.coalesce("high", "high_all") - F.col("median"))
-    return judged.select("doc_id", "lang", "n_chars", F.exp("steady").alias("perplexity"), F.exp("threshold").alias("threshold"),
-                         F.coalesce(F.col("steady") <= F.col("threshold"), F.lit(True)).alias("keep"))
+        F.broadcast(high_all)).withColumn("high", F.coalesce("high", "high_all"))
+    return judged.select("doc_id", "lang", "n_chars", F.exp(F.col("median") + F.col("above")).alias("perplexity"),
+                         F.exp(F.col("median") + F.col("high")).alias("threshold"),
+                         F.coalesce(F.col("above") <= F.col("high"), F.lit(True)).alias("keep"))
