@@ -4,14 +4,15 @@ Neighbour lists start from vectors that stand next to each other when sorted by
 parts of a random-hyperplane signature. Each round joins neighbours of
 neighbours and keeps pairs that come close enough to lead to a link. Lists of
 linked vectors are saturated: they are enlarged to the whole group at the end,
-block against block, which gives exact link counts. An audit compares a sample
-of vectors with all others; while it finds missing links, new signatures add
-neighbours and the descent goes on.
+block against block, which gives exact link counts. Then new signatures and a
+comparison of a new sample of vectors with all others look for links between
+groups; the search goes on until neither finds any.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -103,21 +104,26 @@ def cosines(pairs: DataFrame, nodes: DataFrame, least: float) -> DataFrame:
             .mapInArrow(compare, "a long, b long, cosine double").where(F.col("cosine") >= least))
 
 
+def across_groups(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs (a, b) that are not in one group already."""
+    left, right = groups.toDF("a", "of_a"), groups.toDF("b", "of_b")
+    return pairs.join(left, "a", "left").join(right, "b", "left").where(
+        F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b")
+
+
 def neighbours_of_neighbours(graph: DataFrame, groups: DataFrame) -> DataFrame:
     """New pairs two steps apart in the nearest-neighbour lists, unless in one group already."""
     both = graph.select("a", "b", "cosine").union(graph.select("b", "a", "cosine"))
     nearest = both.groupBy("a").agg(F.slice(F.sort_array(F.collect_list(F.struct("cosine", "b")), asc=False), 1, LIST_SIZE)
                                     .alias("near")).select("a", F.explode("near.b").alias("b"))
     two_steps = nearest.toDF("a", "via").join(nearest.toDF("via", "b"), "via").where("a < b").select("a", "b").distinct()
-    left, right = groups.toDF("a", "of_a"), groups.toDF("b", "of_b")
-    return (two_steps.join(left, "a", "left").join(right, "b", "left")
-            .where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b").join(graph, ["a", "b"], "left_anti"))
+    return across_groups(two_steps, groups).join(graph, ["a", "b"], "left_anti")
 
 
-def missing_links(nodes: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
-    """Links (a, b) across groups that a full comparison of a sample of vectors finds."""
+def missing_links(nodes: DataFrame, groups: DataFrame, threshold: float, seed: int) -> DataFrame:
+    """Links (a, b) across groups that a full comparison of a sample of vectors finds; each seed draws another sample."""
     placed = nodes.join(groups.toDF("id", "component"), "id", "left").withColumn("component", F.coalesce("component", "id"))
-    sample = placed.orderBy(F.xxhash64("id")).limit(AUDITED).collect()
+    sample = placed.orderBy(F.xxhash64("id", F.lit(seed))).limit(AUDITED).collect()
     by_label = {}
     for row in sample:
         by_label.setdefault((row["label"], len(row["vector"])), []).append((row["id"], row["component"], bytes(row["vector"])))
@@ -157,7 +163,7 @@ def link_counts(nodes: DataFrame, groups: DataFrame, threshold: float) -> DataFr
     return pairs.select("left", "right").mapInArrow(count, "id long, n_links long").groupBy("id").agg(F.sum("n_links").alias("n_links"))
 
 
-def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93, most_rounds: int = 8) -> DataFrame:
+def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
     """Link vectors of equal label whose cosine reaches the threshold, and group them.
 
     `vectors` needs vec_id, embedding and label; other columns are ignored.
@@ -171,22 +177,20 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93, most_rou
     known = stored(valid_vectors(vectors))
     nodes = stored(known.groupBy("label", "vector").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")))
     near_enough = 2 * threshold**2 - 1  # the least cosine of two vectors that both link with a third
-    graph = links = groups = None
-    for seed in range(most_rounds):
-        found = cosines(adjacent_pairs(nodes, threshold, seed), nodes, near_enough)
-        graph = stored(found if graph is None else graph.union(found).distinct())
+    graph = stored(cosines(adjacent_pairs(nodes, threshold, 0), nodes, near_enough))
+    for seed in count(1):  # ends, as each further round has joined groups
         while True:
-            links = graph.where(F.col("cosine") >= threshold).select("a", "b")
-            groups = stored(connected_components(links))
+            groups = stored(connected_components(graph.where(F.col("cosine") >= threshold).select("a", "b")))
             more = stored(cosines(neighbours_of_neighbours(graph, groups), nodes, near_enough))
             if more.isEmpty():
                 break
             graph = stored(graph.union(more))
-        missed = stored(missing_links(nodes, groups, threshold))
-        if missed.isEmpty():
+        found = cosines(across_groups(adjacent_pairs(nodes, threshold, seed), groups), nodes, near_enough)
+        missed = missing_links(nodes, groups, threshold, seed).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), F.lit(threshold))
+        found = stored(found.union(missed))
+        if found.where(F.col("cosine") >= threshold).isEmpty():
             break
-        graph = stored(graph.union(missed.select(F.least("a", "b"), F.greatest("a", "b"), F.lit(threshold))))
-        groups = stored(connected_components(graph.where(F.col("cosine") >= threshold).select("a", "b")))
+        graph = stored(graph.union(found).groupBy("a", "b").agg(F.max("cosine").alias("cosine")))
     counted = nodes.select("id", "label", "vector", "copies").join(groups.toDF("id", "component"), "id", "left").join(
         link_counts(nodes, groups, threshold), "id", "left")
     placed = known.join(counted, ["label", "vector"]).select(
