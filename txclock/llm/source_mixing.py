@@ -72,11 +72,13 @@ def memberships(docs: DataFrame, weights: np.ndarray, priors: np.ndarray) -> Dat
     return docs.select("doc_id", "text").mapInArrow(classify, "doc_id long, n_tokens long, p array<double>")
 
 
-def fitted_rates(soft: DataFrame, shares: np.ndarray, tolerance: float, most_steps: int) -> DataFrame:
+def fitted_rates(soft: DataFrame, shares: np.ndarray, tolerance: float) -> DataFrame:
     """Add to (doc_id, n_tokens, p) the rate that brings token totals to the target shares.
 
     All rates start at one. A document's rate follows from its memberships and
-    the steps taken so far, so steps need no state on the cluster.
+    the steps taken so far, so steps need no state on the cluster. They end when
+    every domain is within the tolerance, a share of all tokens, or when totals
+    no longer change because the targets are out of reach.
     """
     steps: list[np.ndarray] = []
 
@@ -101,8 +103,8 @@ def fitted_rates(soft: DataFrame, shares: np.ndarray, tolerance: float, most_ste
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("n_tokens"), batch.column("p"),
                                               pa.array(rates(unpacked(batch)))], ["doc_id", "n_tokens", "p", "rate"])
 
-    scale = target = None
-    for _ in range(most_steps):
+    scale = target = before = None
+    while True:
         rows = soft.mapInArrow(total, "domain long, tokens double").groupBy("domain").agg(F.sum("tokens").alias("tokens")).collect()
         tokens = np.zeros(len(shares))
         for row in rows:
@@ -111,12 +113,15 @@ def fitted_rates(soft: DataFrame, shares: np.ndarray, tolerance: float, most_ste
             scale, target = np.maximum(tokens, 1.0), shares * tokens.sum()
         if np.abs(tokens - target).max() <= tolerance * max(target.sum(), 1):
             break
+        if before is not None and np.abs(tokens - before).max() <= tolerance / 1000 * target.sum():
+            break
+        before = tokens
         steps.append((tokens - target) / scale)
     return soft.mapInArrow(apply, "doc_id long, n_tokens long, p array<double>, rate double")
 
 
 def mix_sources(docs: DataFrame, labelled: DataFrame, targets: dict[str, float],
-                tolerance: float = 1e-4, most_steps: int = 60) -> DataFrame:
+                tolerance: float = 1e-4) -> DataFrame:
     """Rates at which to sample documents so that domains reach their target weights.
 
     `docs` needs doc_id and text, `labelled` doc_id and domain; other columns
@@ -134,5 +139,5 @@ def mix_sources(docs: DataFrame, labelled: DataFrame, targets: dict[str, float],
     known = join_small(docs, labelled.select("doc_id", "domain").where("domain is not null").distinct(), "inner")
     soft = stored(memberships(docs, *word_weights(known.select("text", "domain"), domains)))
     names = F.array(*map(F.lit, domains))
-    return fitted_rates(soft, shares / shares.sum(), tolerance, most_steps).select(
+    return fitted_rates(soft, shares / shares.sum(), tolerance).select(
         "doc_id", "n_tokens", F.map_from_arrays(names, "p").alias("memberships"), "rate")
