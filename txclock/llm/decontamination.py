@@ -1,11 +1,12 @@
-"""Find benchmark items inside documents with a size-partitioned MinHash search.
+"""Find benchmark items inside documents with a MinHash search for containment.
 
 Short items in long documents have a tiny Jaccard similarity, so the search is
 for containment: the share of an item's word shingles that a document has. An
 item of n shingles is sketched by its smallest hashes, so many that a document
-holding the wanted share must have one of them: n - ceil(share * n) + 1. Items
-are partitioned by size, and each partition has its own cut-off, above which a
-document's hashes cannot matter to it. Candidates are verified on all shingles.
+holding the wanted share must have one of them: n - ceil(share * n) + 1. One
+cut-off holds for all documents: hashes above the largest one in any sketch
+cannot matter. It is found by item size, but sizes play no part in the search.
+Candidates are verified on all shingles.
 Everything is built from Spark's own functions.
 """
 
