@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txclock.llm import (decontamination, jaccard_join, personal_data, quality_classifier, repeated_passages, secret_scan,
-                         source_mixing, subword_scoring, vector_neighbours, web_archive)
+                         sequence_packing, source_mixing, subword_scoring, vector_neighbours, web_archive)
 
 DOMAIN_TARGETS = {"well_formed": 0.96, "junk": 0.03, "toxic": 0.01}
 
@@ -92,3 +92,9 @@ def sampling_rates(spark: SparkSession, tables: str) -> DataFrame:
 def leaked_items(spark: SparkSession, tables: str) -> DataFrame:
     """Benchmark items that documents contain, so that evaluations stay honest."""
     return decontamination.contained_items(_table(spark, tables, "documents"), _table(spark, tables, "benchmark"))
+
+
+def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Where the tokens of each document lie in training sequences of 1024 tokens."""
+    return sequence_packing.pack_documents(_table(spark, tables, "documents")).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
