@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from txclock.llm import (decontamination, jaccard_join, personal_data, quality_classifier, repeated_passages, secret_scan,
                          sequence_packing, source_mixing, subword_scoring, vector_neighbours, web_archive)
+from txclock.llm.text import join_small
 
 DOMAIN_TARGETS = {"well_formed": 0.96, "junk": 0.03, "toxic": 0.01}
 
@@ -35,10 +36,11 @@ def trusted_documents(spark: SparkSession, tables: str) -> DataFrame:
     return _table(spark, tables, "labels").where("quality = 1 and toxic = 0").select("doc_id")
 
 
-def labelled_domains(spark: SparkSession, tables: str) -> DataFrame:
-    """The labelled documents' domains: junk, toxic or well_formed."""
+def labelled_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """Labelled documents (text, domain); the domain is junk, toxic or well_formed."""
     domain = F.when(F.col("quality") == 0, "junk").when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 1, "well_formed")
-    return _table(spark, tables, "labels").select("doc_id", domain.alias("domain"))
+    labels = _table(spark, tables, "labels").select("doc_id", domain.alias("domain")).where("domain is not null").distinct()
+    return join_small(_table(spark, tables, "documents").select("doc_id", "text"), labels, "inner").select("text", "domain")
 
 
 def secrets(spark: SparkSession, tables: str) -> DataFrame:
@@ -86,7 +88,7 @@ def similar_documents(spark: SparkSession, tables: str) -> DataFrame:
 
 def sampling_rates(spark: SparkSession, tables: str) -> DataFrame:
     """How often to sample each document so that well-formed text makes up the target share."""
-    return source_mixing.mix_sources(_table(spark, tables, "documents"), labelled_domains(spark, tables), DOMAIN_TARGETS)
+    return source_mixing.mix_sources(_table(spark, tables, "documents"), labelled_texts(spark, tables), DOMAIN_TARGETS)
 
 
 def leaked_items(spark: SparkSession, tables: str) -> DataFrame:

@@ -4,7 +4,7 @@ A naive Bayes model of hashed words, learned from all labelled documents, gives
 each document soft memberships in the domains. Rates then solve a nonnegative
 least-squares problem: the expected tokens of each domain, summed over all
 documents, should equal the targets. Projected gradient steps run on the
-cluster; only one number per domain travels in each step.
+cluster; a few numbers per pair of domains travel in each step.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txclock.llm.stored import stored
-from txclock.llm.text import WordHashes, column_bytes, join_small
+from txclock.llm.text import WordHashes, column_bytes
 
 FEATURE_BITS = 15
 
@@ -75,48 +75,63 @@ def memberships(docs: DataFrame, weights: np.ndarray, priors: np.ndarray) -> Dat
 def fitted_rates(soft: DataFrame, shares: np.ndarray, tolerance: float) -> DataFrame:
     """Add to (doc_id, n_tokens, p) the rate that brings token totals to the target shares.
 
-    All rates start at one. A document's rate follows from its memberships and
-    the steps taken so far, so steps need no state on the cluster. They end when
-    every domain is within the tolerance, a share of all tokens, or when totals
-    no longer change because the targets are out of reach.
+    All rates start at one. Each pass over the documents moves a weight per
+    domain along the gradient, scaled by how the domains' totals depend on each
+    other; a document's rate is one less its memberships times these weights,
+    projected to zero or more. This comes within the tolerance, a share of all
+    tokens, in a few passes. Targets out of reach end in the compromise with the
+    least squared distance, which a slight pull of the weights to zero keeps finite.
     """
-    steps: list[np.ndarray] = []
+    k, pull = len(shares), tolerance / 10
+
+    def rates(batch: pa.RecordBatch, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        p = batch.column("p").flatten().to_numpy().reshape(batch.num_rows, k)
+        return p, np.maximum(0, 1 - p @ weights)
+
+    def measured(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+        """Tokens by domain, how they react to the weights, and half the sum of squared rates."""
+        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = np.zeros(k + k * k + 1)
+            for batch in batches:
+                (p, rate), n = rates(batch, weights), batch.column("n_tokens").to_numpy()
+                sums += np.concatenate([(n * rate) @ p, (p.T @ (p * (n * (rate > 0))[:, None])).ravel(), [n @ rate**2 / 2]])
+            yield pa.RecordBatch.from_pydict({"at": np.arange(len(sums)), "v": sums})
+
+        sums = np.zeros(k + k * k + 1)
+        for row in soft.mapInArrow(add, "at long, v double").groupBy("at").agg(F.sum("v").alias("v")).collect():
+            sums[row["at"]] = row["v"]
+        return sums[:k], sums[k:-1].reshape(k, k), sums[-1]
+
+    weights = np.zeros(k)
+    tokens, reaction, squares = measured(weights)
+    total = max(tokens.sum(), 1.0)
+    target = shares * tokens.sum()
+
+    def distance(weights: np.ndarray, squares: float) -> float:
+        return squares + target @ weights + pull * total * weights @ weights / 2
 
-    def rates(p: np.ndarray) -> np.ndarray:
-        rate = np.ones(len(p))
-        for step in steps:
-            rate = np.maximum(0, rate - p @ step)
-        return rate
-
-    def unpacked(batch: pa.RecordBatch) -> np.ndarray:
-        return batch.column("p").flatten().to_numpy().reshape(batch.num_rows, -1)
-
-    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(len(shares))
-        for batch in batches:
-            p = unpacked(batch)
-            sums += (batch.column("n_tokens").to_numpy() * rates(p)) @ p
-        yield pa.RecordBatch.from_pydict({"domain": np.arange(len(shares)), "tokens": sums})
+    while True:
+        gap = tokens - target - pull * total * weights
+        if np.abs(gap).max() <= tolerance / 10 * total:
+            break
+        step, before = np.linalg.solve(reaction + pull * total * np.eye(k), gap), distance(weights, squares)
+        while True:
+            tokens, reaction, squares = measured(weights + step)
+            if distance(weights + step, squares) <= before - 1e-4 * (gap @ step):
+                break
+            step /= 2
+            if np.abs(step).max() < 1e-9 * (1 + np.abs(weights).max()):  # as close as numbers can tell
+                step[:] = 0
+                break
+        weights = weights + step
+        if not step.any():
+            break
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("n_tokens"), batch.column("p"),
-                                              pa.array(rates(unpacked(batch)))], ["doc_id", "n_tokens", "p", "rate"])
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("doc_id", "n_tokens", "p")), pa.array(rates(batch, weights)[1])],
+                                             ["doc_id", "n_tokens", "p", "rate"])
 
-    scale = target = before = None
-    while True:
-        rows = soft.mapInArrow(total, "domain long, tokens double").groupBy("domain").agg(F.sum("tokens").alias("tokens")).collect()
-        tokens = np.zeros(len(shares))
-        for row in rows:
-            tokens[row["domain"]] = row["tokens"]
-        if scale is None:
-            scale, target = np.maximum(tokens, 1.0), shares * tokens.sum()
-        if np.abs(tokens - target).max() <= tolerance * max(target.sum(), 1):
-            break
-        if before is not None and np.abs(tokens - before).max() <= tolerance / 1000 * target.sum():
-            break
-        before = tokens
-        steps.append((tokens - target) / scale)
     return soft.mapInArrow(apply, "doc_id long, n_tokens long, p array<double>, rate double")
 
 
@@ -124,8 +139,8 @@ def mix_sources(docs: DataFrame, labelled: DataFrame, targets: dict[str, float],
                 tolerance: float = 1e-4) -> DataFrame:
     """Rates at which to sample documents so that domains reach their target weights.
 
-    `docs` needs doc_id and text, `labelled` doc_id and domain; other columns
-    are ignored. `targets` maps domains to weights, which are scaled to sum to
+    `docs` needs doc_id and text, `labelled` has texts of known domain (text,
+    domain), which need not be among them; other columns are ignored. `targets` maps domains to weights, which are scaled to sum to
     one; the total of tokens stays what it is. Returns (doc_id, n_tokens,
     memberships, rate): memberships by domain, and how often to take the
     document on average. Domains without labelled texts have memberships by
@@ -136,8 +151,7 @@ def mix_sources(docs: DataFrame, labelled: DataFrame, targets: dict[str, float],
     domains = sorted(targets)
     shares = np.array([targets[d] for d in domains], float)
     docs = docs.select("doc_id", "text").where("doc_id is not null")
-    known = join_small(docs, labelled.select("doc_id", "domain").where("domain is not null").distinct(), "inner")
-    soft = stored(memberships(docs, *word_weights(known.select("text", "domain"), domains)))
+    soft = stored(memberships(docs, *word_weights(labelled.select("text", "domain"), domains)))
     names = F.array(*map(F.lit, domains))
     return fitted_rates(soft, shares / shares.sum(), tolerance).select(
         "doc_id", "n_tokens", F.map_from_arrays(names, "p").alias("memberships"), "rate")
