@@ -14,6 +14,8 @@ from txclock.llm import decontamination, jaccard_join, personal_data, quality_cl
 from txclock.llm.text import join_small
 from txclock.session import scratch_path
 
+KEPT_TARGETS = {"well_formed": 0.99, "toxic": 0.01}
+
 
 def drop_junk(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents that read unlike trusted text of their language."""
@@ -39,9 +41,13 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, tables: str) -> Dat
 
 
 def set_sampling_rates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Add each document's token count and sampling rate."""
-    mixed = source_mixing.mix_sources(docs, queries.labelled_domains(spark, tables), queries.DOMAIN_TARGETS)
-    return join_small(docs, mixed.select("doc_id", "n_tokens", "rate"), "left")
+    """Add each document's token count and sampling rate, in place of other columns of these names.
+
+    Junk is gone by now, so only toxic text is held down. Domains are learned
+    from all labelled documents.
+    """
+    mixed = source_mixing.mix_sources(docs, queries.labelled_texts(spark, tables), KEPT_TARGETS)
+    return join_small(docs.drop("n_tokens", "rate"), mixed.select("doc_id", "n_tokens", "rate"), "left")
 
 
 STAGES = [
