@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ["mempool_sightings", "block_heads", "block_bodies", "bundle_polls", "legacy_lines",
-          "timing_archive", "bitmap_cells"]
+          "timing_archive", "bitmap_cells", "stored_timing", "stored_bundle_txs"]
 
 
 def duck_rows(tables_dir: str, sql: str) -> list[tuple]:

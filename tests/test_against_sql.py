@@ -5,7 +5,7 @@ import os
 import pytest
 
 from tests.sql_compare import canon, duck_rows
-from txclock.plans import archive_jobs, archive_sql, bundle_jobs, bundle_sql, report_jobs, timing_jobs, timing_sql
+from txclock.plans import archive_jobs, archive_sql, bundle_jobs, bundle_sql, report_jobs, stored_jobs, stored_sql, timing_jobs, timing_sql
 
 CASES = {
     "capture_to_timing": (timing_jobs.capture_to_timing, timing_sql.CAPTURE_TO_TIMING_SQL),
@@ -68,6 +68,12 @@ CASES = {
     "merge_timing_rows": (archive_jobs.merge_timing_rows, archive_sql.MERGE_TIMING_ROWS_SQL),
     "quarantine_rejects": (archive_jobs.quarantine_rejects, archive_sql.QUARANTINE_REJECTS_SQL),
     "delay_by_gas_price_band": (report_jobs.delay_by_gas_price_band, timing_sql.DELAY_BY_GAS_PRICE_BAND_SQL),
+    "reordering_by_block": (stored_jobs.reordering_by_block, stored_sql.REORDERING_BY_BLOCK_SQL),
+    "stored_bundles": (stored_jobs.refresh_stored_bundles, stored_sql.STORED_BUNDLES_SQL),
+    "stored_mev_revenue": (stored_jobs.stored_mev_revenue, stored_sql.STORED_MEV_REVENUE_SQL),
+    "audit_mev_classes": (stored_jobs.audit_mev_classes, stored_sql.AUDIT_MEV_CLASSES_SQL),
+    "delay_by_hour_of_day": (stored_jobs.delay_by_hour_of_day, stored_sql.DELAY_BY_HOUR_OF_DAY_SQL),
+    "consensus_timing": (stored_jobs.consensus_timing, stored_sql.CONSENSUS_TIMING_SQL),
 }
 
 SCALES = os.environ.get("TXCLOCK_SQL_SCALES", "sf0.01,odd").split(",")

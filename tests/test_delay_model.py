@@ -19,7 +19,7 @@ def test_model_learns_gas_price_signal(spark):
         rows.append(("r", f"h{i}", float(delay), gwei, rng.uniform(9, 12), rng.uniform(0, 12),
                      float(rng.randint(0, 50)), i % 5 == 0))
     feats = spark.createDataFrame(rows, "run_id string, hash string, block_delay double, log2_gwei double, "
-                                  "log_gas double, since_head_s double, arrivals_in_block double, held_out boolean")
+                                  "log_gas double, since_head_s double, arrivals_before double, held_out boolean")
     out = fit_and_predict(feats)
     assert out.count() == 800
     median = out.agg(F.percentile("block_delay", 0.5)).first()[0]

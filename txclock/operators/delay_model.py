@@ -7,8 +7,8 @@ only the observer's start). Features, all computed with Spark expressions:
 * ``log2_gwei``: log2 of the gas price in gwei,
 * ``log_gas``: natural log of the gas limit,
 * ``since_head_s``: seconds from the arrival block's head to the arrival,
-* ``arrivals_in_block``: first sightings arriving in the same block interval
-  (how busy the mempool was).
+* ``arrivals_before``: first sightings of the previous block interval (how
+  busy the mempool was, as far as it is known at the arrival).
 
 A gradient-boosted tree regressor (Spark ML) with absolute loss (waits are
 heavy-tailed, so it targets the median wait) is fitted on a deterministic
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from txclock.functions import epoch_micros
 
-FEATURES = ["log2_gwei", "log_gas", "since_head_s", "arrivals_in_block"]
+FEATURES = ["log2_gwei", "log_gas", "since_head_s", "arrivals_before"]
 # One row in five (by hash) is held out for evaluation.
 HOLDOUT_BUCKETS = 5
 
@@ -33,7 +33,8 @@ HOLDOUT_BUCKETS = 5
 def delay_features(timing: DataFrame, heads: DataFrame, first_blocks: DataFrame, backlog: DataFrame) -> DataFrame:
     head_at = heads.groupBy("run_id", "block_number").agg(F.min("seen_at").alias("head_at"))
     busy = (first_blocks.filter(F.col("arrival_block").isNotNull())
-            .groupBy("run_id", "arrival_block").agg(F.count(F.lit(1)).alias("arrivals_in_block")))
+            .groupBy("run_id", (F.col("arrival_block") + 1).alias("arrival_block"))
+            .agg(F.count(F.lit(1)).alias("arrivals_before")))
     rows = (timing.filter(~F.col("is_dark") & (F.col("delay_ms") > 0) & (F.col("arrival_block") > 0)
                           & (F.col("gas_price") > 0) & (F.col("gas") > 0))
             .join(backlog.select("run_id", F.col("backlog_hashes").alias("_b")), "run_id", "left")
@@ -47,7 +48,7 @@ def delay_features(timing: DataFrame, heads: DataFrame, first_blocks: DataFrame,
         F.log(F.col("gas").cast("double")).alias("log_gas"),
         F.coalesce((epoch_micros("arrival_time") - epoch_micros("head_at")) / F.lit(1e6), F.lit(0.0))
          .alias("since_head_s"),
-        F.coalesce("arrivals_in_block", F.lit(0)).cast("double").alias("arrivals_in_block"),
+        F.coalesce("arrivals_before", F.lit(0)).cast("double").alias("arrivals_before"),
         (F.pmod(F.xxhash64("hash"), F.lit(HOLDOUT_BUCKETS)) == 0).alias("held_out"))
 
 

@@ -72,6 +72,35 @@ BITMAP_CELLS = T.StructType([
     T.StructField("value", T.StringType()),
 ])
 
+STORED_TIMING = T.StructType([
+    T.StructField("hash", T.StringType()),
+    T.StructField("block_number", T.LongType()),
+    T.StructField("tx_index", T.IntegerType()),
+    T.StructField("gas", T.LongType()),
+    T.StructField("gas_price", T.DecimalType(20, 0)),
+    T.StructField("arrival_time", TS),
+    T.StructField("inclusion_time", TS),
+    T.StructField("is_warm", T.BooleanType()),
+    T.StructField("is_dark", T.BooleanType()),
+    T.StructField("delay_ms", T.LongType()),
+    T.StructField("arrival_index", T.LongType()),
+    T.StructField("inclusion_index", T.LongType()),
+    T.StructField("arrival_block", T.LongType()),
+])
+
+STORED_BUNDLE_TXS = T.StructType([
+    T.StructField("hash", T.StringType()),
+    T.StructField("member_index", T.IntegerType()),
+    T.StructField("bundle", T.IntegerType()),
+    T.StructField("block_number", T.LongType()),
+    T.StructField("eoa_address", T.StringType()),
+    T.StructField("to_address", T.StringType()),
+    T.StructField("gas_used", T.LongType()),
+    T.StructField("gas_price", DEC),
+    T.StructField("coinbase_transfer", DEC),
+    T.StructField("total_miner_reward", DEC),
+])
+
 RAW_TABLES = {
     "mempool_sightings": MEMPOOL_SIGHTINGS,
     "block_heads": BLOCK_HEADS,
@@ -80,6 +109,8 @@ RAW_TABLES = {
     "legacy_lines": LEGACY_LINES,
     "timing_archive": TIMING_ARCHIVE,
     "bitmap_cells": BITMAP_CELLS,
+    "stored_timing": STORED_TIMING,
+    "stored_bundle_txs": STORED_BUNDLE_TXS,
 }
 
 # One decoded block body entry, as carried in the capture log.
