@@ -38,12 +38,12 @@ def test_timing_stream_equals_batch_across_restart(spark, data_dir, scratch_dir)
     incoming = os.path.join(scratch_dir, "incoming")
     work = os.path.join(scratch_dir, "work")
     _copy_parts(parts, incoming, FEEDS, lambda f: f < "part-0002")
-    run_timing_stream(spark, incoming, work, margin=0)
+    run_timing_stream(spark, incoming, work, margin=0, max_files_per_trigger=1)
     _copy_parts(parts, incoming, FEEDS, lambda f: f >= "part-0002")
-    got = run_timing_stream(spark, incoming, work, margin=0)
+    got = run_timing_stream(spark, incoming, work, margin=0, max_files_per_trigger=1)
     want = timing_jobs.timing_table(spark, src, margin=0)
     assert canon(got.collect()) == canon(want.collect())
-    again = run_timing_stream(spark, incoming, work, margin=0)
+    again = run_timing_stream(spark, incoming, work, margin=0, max_files_per_trigger=1)
     assert again.count() == want.count()
 
 
@@ -54,12 +54,37 @@ def test_timing_stream_waits_for_late_sightings_and_idle_calls(spark, data_dir,
     _copy_parts(parts, incoming, FEEDS[1:], lambda f: True)
     _copy_parts(parts, incoming, FEEDS[:1], lambda f: f < "part-0001")
     for _ in range(2):  # the second call finds no new files
-        run_timing_stream(spark, incoming, work, margin=0)
+        run_timing_stream(spark, incoming, work, margin=0, max_files_per_trigger=1)
     _copy_parts(parts, incoming, FEEDS[:1], lambda f: f >= "part-0001")
-    got = run_timing_stream(spark, incoming, work, margin=0)
+    got = run_timing_stream(spark, incoming, work, margin=0, max_files_per_trigger=1)
     assert canon(got.collect()) == canon(timing_jobs.timing_table(spark, src, margin=0).collect())
 
 
+def test_timing_stream_starts_before_the_first_block(spark, data_dir, scratch_dir):
+    src = os.path.join(data_dir, "sf0.001")
+    parts, incoming, work = (os.path.join(scratch_dir, d) for d in ("parts", "incoming", "work"))
+    _split(spark, src, parts, FEEDS, 1)
+    for n in FEEDS[1:]:
+        os.makedirs(os.path.join(incoming, n + ".parquet"))
+    for feeds in (FEEDS[:1], FEEDS[1:2], FEEDS[2:]):
+        _copy_parts(parts, incoming, feeds, lambda f: True)
+        got = run_timing_stream(spark, incoming, work, margin=0)
+    assert canon(got.collect()) == canon(timing_jobs.timing_table(spark, src, margin=0).collect())
+
+
+def test_timing_stream_takes_files_in_any_order(spark, data_dir, scratch_dir):
+    src = os.path.join(data_dir, "sf0.001")
+    incoming, work = (os.path.join(scratch_dir, d) for d in ("incoming", "work"))
+    for name in FEEDS:  # files cut by a hash of seq, so that each holds events from everywhere
+        spark.read.parquet(os.path.join(src, name + ".parquet")).repartition(3, F.xxhash64("seq", F.lit(name))).write.parquet(
+            os.path.join(incoming, name + ".parquet"))
+    got = run_timing_stream(spark, incoming, work, margin=0, max_files_per_trigger=1)
+    want = canon(timing_jobs.timing_table(spark, src, margin=0).collect())
+    assert canon(got.collect()) == want
+    stored = spark.read.parquet(os.path.join(work, "tx_timing"))
+    assert stored.count() == len(want)  # nothing still waits
+
+
 def test_bundle_feed_stream_equals_batch(spark, data_dir, scratch_dir):
     src = os.path.join(data_dir, "sf0.001")
     parts = os.path.join(scratch_dir, "parts")
@@ -108,6 +133,6 @@ def test_timing_stream_equals_batch_on_dirty_tables(spark, data_dir, scratch_dir
     src = os.path.join(data_dir, "odd")
     parts = os.path.join(scratch_dir, "parts")
     _split(spark, src, parts, FEEDS, 3)
-    got = run_timing_stream(spark, parts, os.path.join(scratch_dir, "w"), margin=0)
+    got = run_timing_stream(spark, parts, os.path.join(scratch_dir, "w"), margin=0, max_files_per_trigger=1)
     want = timing_jobs.timing_table(spark, src, margin=0)
     assert canon(got.collect()) == canon(want.collect())

@@ -101,6 +101,9 @@ STORED_BUNDLE_TXS = T.StructType([
     T.StructField("total_miner_reward", DEC),
 ])
 
+# What bundle features need of a member.
+BUNDLE_MEMBERS = T.StructType(STORED_BUNDLE_TXS.fields[:4])
+
 RAW_TABLES = {
     "mempool_sightings": MEMPOOL_SIGHTINGS,
     "block_heads": BLOCK_HEADS,

@@ -44,7 +44,7 @@ def insert_if_absent(df: DataFrame, path: str, keys: list[str], partition_by: li
     spark = df.sparkSession
     new = df
     if path_exists(spark, path):
-        stored = read_stored(spark, path, fmt).select(*keys)
+        stored = spark.read.schema(df.schema).format(fmt).load(path).select(*keys)
         same_key = reduce(and_, (df[k].eqNullSafe(stored[k]) for k in keys))
         new = df.join(stored, same_key, "left_anti")
     writer = new.write.mode("append").format(fmt)

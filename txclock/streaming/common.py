@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,16 +44,18 @@ class BatchState:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def write(self, name: str, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path(name)}/batch_id={batch_id}")
+    def write(self, name: str, df: DataFrame, batch_id: int, bucket: str | None = None) -> None:
+        """Store a batch's version; ``bucket`` names a column with few values to lay files out by."""
+        writer = df.repartition(bucket).write.partitionBy(bucket) if bucket else df.write
+        writer.mode("overwrite").parquet(f"{self.path(name)}/batch_id={batch_id}")
 
-    def read_before(self, name: str, batch_id: int, schema: T.StructType) -> DataFrame:
-        """Union of every version written by earlier batches (empty when none)."""
+    def read_before(self, name: str, batch_id: int, schema: T.StructType, buckets: Column) -> DataFrame:
+        """Union of what earlier batches wrote to some buckets (empty when none)."""
         if not path_exists(self.spark, self.path(name)):
             return self.spark.createDataFrame([], schema)
-        with_id = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
+        with_id = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType()), T.StructField("bucket", T.IntegerType())])
         df = self.spark.read.schema(with_id).parquet(self.path(name))
-        return df.filter(F.col("batch_id") < batch_id)
+        return df.filter((F.col("batch_id") < batch_id) & buckets)
 
     def versions(self, name: str) -> list[int]:
         """Batch ids that have written ``name``, from the folder listing."""
