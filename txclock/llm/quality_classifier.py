@@ -9,7 +9,7 @@ texts that the model does not learn from show which perplexities are usual.
 from __future__ import annotations
 
 import math
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -43,13 +43,21 @@ def _discounts(counts: DataFrame) -> tuple[float, float, float]:
         (1, 1 - 2 * y * n2 / n1), (2, 2 - 3 * y * n3 / n2), (3, 3 - 4 * y * n4 / n3)))
 
 
-def _order(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Discounted probabilities of n-grams, and per context the mass left for shorter ones."""
+def _order(counts: DataFrame, shorter: DataFrame | None, small: bool) -> tuple[DataFrame, DataFrame]:
+    """Probabilities of n-grams (gram, p), and per context (context, left) the mass left for shorter ones.
+
+    `shorter` has the probabilities of the n-grams without their first
+    character, which all occur there. Below them, all characters are alike.
+    """
     d1, d2, d3 = _discounts(counts)
     discount = F.when(F.col("n") == 1, d1).when(F.col("n") == 2, d2).otherwise(d3)
     counts = counts.withColumn("d", F.least(discount, "n"))
-    totals = counts.groupBy("context").agg(F.sum("n").alias("total"), (F.sum("d") / F.sum("n")).alias("left"))
-    return (counts.join(totals, "context").select("gram", ((F.col("n") - F.col("d")) / F.col("total")).alias("p")),
+    totals = stored(counts.groupBy("context").agg(F.sum("n").alias("total"), (F.sum("d") / F.sum("n")).alias("left")))
+    counts = counts.join(F.broadcast(totals) if small else totals, "context")
+    below = F.lit(1 / CHARACTERS)
+    if shorter is not None:
+        counts, below = counts.join(shorter.toDF("suffix", "below"), "suffix"), F.col("below")
+    return (stored(counts.select("gram", ((F.col("n") - F.col("d")) / F.col("total") + F.col("left") * below).alias("p"))),
             totals.select("context", "left"))
 
 
@@ -58,22 +66,27 @@ def log_probabilities(trained: DataFrame, asked: DataFrame, order: int) -> DataF
 
     The longest n-grams use plain counts; shorter ones count the different
     characters before them. What is left at the end is shared by all characters
-    alike. Tables by single characters are small and go to every executor.
+    alike. An n-gram that never occurred goes on to the next shorter order, so
+    few rows get that far. Tables by single characters are small and go to
+    every executor.
     """
-    counts, found = trained.select(F.col("term").alias("gram"), "n"), asked
+    counts = {order: trained.select(F.col("term").alias("gram"), "n")}
+    for k in range(order, 0, -1):
+        counts[k] = stored(counts[k].select("gram", "n", F.substring("gram", 1, k - 1).alias("context"), F.substring("gram", 2, k - 1).alias("suffix")))
+        counts[k - 1] = counts[k].groupBy(F.col("suffix").alias("gram")).agg(F.count("*").alias("n"))
+    tables = {0: (None, None)}
+    for k in range(1, order + 1):
+        tables[k] = _order(counts[k], tables[k - 1][0], k <= 2)
+
+    found, rest = [], asked.select("term", F.col("term").alias("gram"), F.lit(1.0).alias("scale"))
     for k in range(order, 0, -1):
-        counts = stored(counts.withColumn("context", F.substring("gram", 1, k - 1)))
-        p, left = _order(counts)
-        p, left = p.toDF("gram", f"p{k}"), left.toDF("context", f"left{k}")
-        found = (found.withColumn("gram", F.substring("term", order - k + 1, k))
-                 .withColumn("context", F.substring("term", order - k + 1, k - 1))
-                 .join(F.broadcast(p) if k == 1 else p, "gram", "left")
-                 .join(F.broadcast(left) if k <= 2 else left, "context", "left").drop("gram", "context"))
-        counts = counts.groupBy(F.substring("gram", 2, k - 1).alias("gram")).agg(F.count("*").alias("n"))
-    p = F.lit(1 / CHARACTERS)
-    for k in range(1, order + 1):  # an unseen context leaves everything to the shorter n-gram
-        p = F.coalesce(f"p{k}", F.lit(0.0)) + F.coalesce(f"left{k}", F.lit(1.0)) * p
-    return found.select("term", F.log(p).alias("log_p"))
+        p, left = (F.broadcast(t) if few else t for t, few in zip(tables[k], (k == 1, k <= 2), strict=True))
+        looked = stored(rest.join(p, "gram", "left"))
+        found.append(looked.where("p is not null").select("term", F.log(F.col("scale") * F.col("p")).alias("log_p")))
+        rest = looked.where("p is null").withColumn("context", F.substring("gram", 1, k - 1)).join(left, "context", "left").select(
+            "term", F.substring("gram", 2, k - 1).alias("gram"), (F.col("scale") * F.coalesce("left", F.lit(1.0))).alias("scale"))
+    found.append(rest.select("term", F.log(F.col("scale") / CHARACTERS).alias("log_p")))
+    return stored(reduce(DataFrame.unionByName, found))
 
 
 def text_perplexity(docs: DataFrame, order: int) -> DataFrame:
