@@ -1,27 +1,32 @@
 """Tell well-formed, harmless text from the rest by its perplexity under a model of trusted text.
 
 The model is an interpolated modified Kneser-Ney model of characters, of order
-five. Its counts are tables spread over the cluster: every probability comes
-from joins on n-grams, and documents look theirs up block by block. Trusted
+five. Its counts are tables spread over the cluster, and every probability comes
+from joins on n-grams. Documents get a copy of the model if its size allows, or
+else look their n-grams up block by block. Trusted
 texts that the model does not learn from show which perplexities are usual.
 """
 
 from __future__ import annotations
 
 import math
+from collections import Counter
+from collections.abc import Iterator
 from functools import partial, reduce
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txclock.llm.stored import stored
 from txclock.llm.term_blocks import block_terms, document_sums, term_blocks
-from txclock.llm.text import scrambled, window_hashes
+from txclock.llm.text import as_long, column_bytes, scrambled, window_hashes
 
 CHARACTERS = 0x110000
 STEADY_CHARACTERS = 200
 HELD_OUT = 3
+CARRIED_NGRAMS = 5_000_000  # 16 bytes each, and as much again at most for contexts
 
 
 def character_ngrams(text: bytes, order: int) -> tuple[list[bytes], np.ndarray]:
@@ -61,14 +66,11 @@ def _order(counts: DataFrame, shorter: DataFrame | None, small: bool) -> tuple[D
             totals.select("context", "left"))
 
 
-def log_probabilities(trained: DataFrame, asked: DataFrame, order: int) -> DataFrame:
-    """(term, log_p) for each n-gram in `asked` (term), from counts in `trained` (term, n).
+def train(trained: DataFrame, order: int) -> dict[int, tuple[DataFrame, DataFrame]]:
+    """The two tables of each order, from counts (term, n) of the longest n-grams.
 
-    The longest n-grams use plain counts; shorter ones count the different
-    characters before them. What is left at the end is shared by all characters
-    alike. An n-gram that never occurred goes on to the next shorter order, so
-    few rows get that far. Tables by single characters are small and go to
-    every executor.
+    These use plain counts; shorter ones count the different characters before
+    them. What is left at the end is shared by all characters alike.
     """
     counts = {order: trained.select(F.col("term").alias("gram"), "n")}
     for k in range(order, 0, -1):
@@ -77,7 +79,15 @@ def log_probabilities(trained: DataFrame, asked: DataFrame, order: int) -> DataF
     tables = {0: (None, None)}
     for k in range(1, order + 1):
         tables[k] = _order(counts[k], tables[k - 1][0], k <= 2)
+    return tables
 
+
+def log_probabilities(tables: dict[int, tuple[DataFrame, DataFrame]], asked: DataFrame, order: int) -> DataFrame:
+    """(term, log_p) for each n-gram in `asked` (term).
+
+    One that never occurred goes on to the next shorter order, so few rows get
+    that far. Tables by single characters are small and go to every executor.
+    """
     found, rest = [], asked.select("term", F.col("term").alias("gram"), F.lit(1.0).alias("scale"))
     for k in range(order, 0, -1):
         p, left = (F.broadcast(t) if few else t for t, few in zip(tables[k], (k == 1, k <= 2), strict=True))
@@ -89,12 +99,79 @@ def log_probabilities(trained: DataFrame, asked: DataFrame, order: int) -> DataF
     return stored(reduce(DataFrame.unionByName, found))
 
 
-def text_perplexity(docs: DataFrame, order: int) -> DataFrame:
-    """Per document (doc_id, learn, n_chars, log_p): log-probability under the documents whose `learn` is true."""
-    blocks = term_blocks(docs, partial(character_ngrams, order=order), "string")
-    counts = stored(block_terms(blocks).groupBy("term").agg(F.sum("learned").alias("n")))
-    return document_sums(blocks, log_probabilities(counts.where("n > 0"), counts.select("term"), order)).withColumnRenamed(
-        "n_terms", "n_chars")
+def count_ngrams(docs: DataFrame, order: int) -> DataFrame:
+    """(term, n): how often runs of `order` characters occur in the texts."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            total: Counter[bytes] = Counter()
+            for text in column_bytes(batch, "text"):
+                total.update(dict(zip(*(list(x) for x in character_ngrams(text, order)), strict=True)))
+            yield pa.RecordBatch.from_arrays([pa.array([t.decode() for t in total], pa.string()), pa.array(map(int, total.values()), pa.int64())], ["term", "n"])
+
+    return stored(docs.select("text").mapInArrow(count, "term string, n long").groupBy("term").agg(F.sum("n").alias("n")))
+
+
+def _hashed(table: DataFrame, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """A table of n-grams of one length, as sorted hashes and their values."""
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            codes = np.frombuffer("".join(batch.column(0).to_pylist()).encode("utf-32-le"), np.uint32).astype(np.uint64)
+            hashes = window_hashes(scrambled(codes + np.uint64(1)), length)[::length] if length else np.zeros(batch.num_rows, np.uint64)
+            yield pa.RecordBatch.from_arrays([pa.array(as_long(hashes)), batch.column(1)], ["hash", "value"])
+
+    found = table.mapInArrow(encode, "hash long, value double").toArrow()
+    hashes, values = (found.column(c).to_numpy() for c in ("hash", "value"))
+    hashes = hashes.view(np.uint64)
+    return np.sort(hashes), values[np.argsort(hashes)]
+
+
+def _look_up(table: tuple[np.ndarray, np.ndarray], hashes: np.ndarray, missing: float) -> np.ndarray:
+    known, values = table
+    if not len(known):
+        return np.full(len(hashes), missing)
+    at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+    return np.where(known[at] == hashes, values[at], missing)
+
+
+def _log_p(text: bytes, model: list, order: int) -> tuple[int, float]:
+    """A text's characters and log-probability; each of its n-grams is looked up once."""
+    codes = np.frombuffer((b"\n" * (order - 1) + text).decode().encode("utf-32-le"), np.uint32).astype(np.uint64)
+    codes = scrambled(codes + np.uint64(1))
+    hashes = [np.zeros(len(codes) + 1, np.uint64), *(window_hashes(codes, k) for k in range(1, order + 1))]
+    _, at, counts = np.unique(hashes[order], return_index=True, return_counts=True)
+    p, scale, open_ = np.zeros(len(at)), np.ones(len(at)), np.arange(len(at))
+    for k in range(order, 0, -1):
+        grams, contexts = model[k - 1]
+        start = at[open_] + order - k
+        found = _look_up(grams, hashes[k][start], 0.0)
+        p[open_] = scale[open_] * found
+        open_, start = open_[found == 0], start[found == 0]
+        scale[open_] *= _look_up(contexts, hashes[k - 1][start], 1.0)
+    p[open_] = scale[open_] / CHARACTERS
+    return int(counts.sum()), float(counts @ np.log(p))
+
+
+def text_perplexity(docs: DataFrame, order: int, carried_ngrams: int = CARRIED_NGRAMS) -> DataFrame:
+    """Per document (doc_id, n_chars, log_p): log-probability under the documents whose `learn` is true.
+
+    A model of up to `carried_ngrams` n-grams goes to every task, so that texts
+    stay where they are. A larger one stays in tables, which the distinct
+    n-grams of blocks of documents are joined with.
+    """
+    tables = train(count_ngrams(docs.where("learn"), order), order)
+    if sum(tables[k][0].count() for k in range(1, order + 1)) > carried_ngrams:
+        blocks = term_blocks(docs, partial(character_ngrams, order=order), "string")
+        asked = stored(block_terms(blocks).select("term").distinct())
+        return document_sums(blocks, log_probabilities(tables, asked, order)).select("doc_id", F.col("n_terms").alias("n_chars"), "log_p")
+    model = docs.sparkSession.sparkContext.broadcast([(_hashed(tables[k][0], k), _hashed(tables[k][1], k - 1)) for k in range(1, order + 1)])
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scored = [_log_p(text, model.value, order) for text in column_bytes(batch, "text")]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([n for n, _ in scored], pa.int64()),
+                                              pa.array([p for _, p in scored], pa.float64())], ["doc_id", "n_chars", "log_p"])
+
+    return docs.select("doc_id", "text").mapInArrow(score, "doc_id long, n_chars long, log_p double")
 
 
 def classify_quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.99, order: int = 5) -> DataFrame:
@@ -119,7 +196,7 @@ def classify_quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.99
     marked = docs.select("doc_id", "text", "lang").join(
         trusted.select("doc_id", F.lit(True).alias("good")).distinct(), "doc_id", "left").fillna(False, ["good"])
     held_out = F.pmod(F.xxhash64("text"), F.lit(HELD_OUT)) == 0
-    scored = stored(text_perplexity(marked.withColumn("learn", F.col("good") & ~held_out), order).drop("learn").join(
+    scored = stored(text_perplexity(marked.withColumn("learn", F.col("good") & ~held_out), order).join(
         marked.select("doc_id", "lang", (F.col("good") & held_out).alias("held_out")).dropDuplicates(["doc_id"]), "doc_id"))
     scored = scored.withColumn("rate", -F.col("log_p") / F.nullif("n_chars", F.lit(0)))
     known = scored.where("held_out and n_chars > 0")
