@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from txclock.llm.stored import stored
 from txclock.llm.term_blocks import block_terms, document_sums, term_blocks
-from txclock.llm.text import as_long, column_bytes, scrambled, window_hashes
+from txclock.llm.text import as_long, column_bytes, join_small, scrambled, window_hashes
 
 CHARACTERS = 0x110000
 STEADY_CHARACTERS = 200
@@ -193,8 +193,8 @@ def classify_quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.99
     perplexity null and stays. Rows without a doc_id are left out.
     """
     docs = docs.where("doc_id is not null")
-    marked = docs.select("doc_id", "text", "lang").join(
-        trusted.select("doc_id", F.lit(True).alias("good")).distinct(), "doc_id", "left").fillna(False, ["good"])
+    good = trusted.select("doc_id", F.lit(True).alias("good")).distinct()
+    marked = join_small(docs.select("doc_id", "text", "lang"), good, "left").fillna(False, ["good"])
     held_out = F.pmod(F.xxhash64("text"), F.lit(HELD_OUT)) == 0
     scored = stored(text_perplexity(marked.withColumn("learn", F.col("good") & ~held_out), order).join(
         marked.select("doc_id", "lang", (F.col("good") & held_out).alias("held_out")).dropDuplicates(["doc_id"]), "doc_id"))
