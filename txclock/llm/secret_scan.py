@@ -16,6 +16,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txclock.llm.stored import stored
 from txclock.llm.text import join_small
 
 MOST_LITERALS = 64
@@ -129,7 +130,7 @@ def scan_secrets(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + MORE_RU
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).where("doc_id is not null")
     indexed = tuple(rule for rule in rules if trigram_query(rule.pattern))
     none = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string>>")
-    searched = join_small(docs, candidates(docs, indexed), "left") if indexed else docs.withColumn("kinds", F.array())
+    searched = join_small(docs, stored(candidates(docs, indexed)), "left") if indexed else docs.withColumn("kinds", F.array())
     found = [F.when(F.array_contains("kinds", rule.kind), _spans(rule, rank)).otherwise(none) if rule in indexed
              else F.when(F.rlike("text", F.lit(rule.pattern)), _spans(rule, rank)).otherwise(none)
              for rank, rule in enumerate(rules)]
