@@ -12,17 +12,20 @@ import hashlib
 import struct
 import uuid
 from collections.abc import Iterator
+from datetime import UTC, datetime
 
 import pyarrow as pa
 import zstandard
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txclock.llm.stored import stored
 from txclock.session import scratch_path
 
 FRAME_BYTES = 1 << 20
+FRAMES_PER_TASK = 8
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 INDEX = "page_id long, bundle string, frame int, offset int, length int"
 
@@ -41,15 +44,28 @@ def record_types(pages: DataFrame, least_bytes: int = 1000) -> DataFrame:
         "page_id", "digest", "payload_bytes", F.when(F.col("last") != F.col("page_id"), F.col("last")).alias("refers_to"))
 
 
-def _record(page: dict) -> bytes:
+def shared_uri(spark: SparkSession, folder: str) -> str:
+    """The folder's full URI; a path without a scheme lies in the cluster's default file system."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    uri = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toUri()
+    scheme = {"s3a": "s3"}.get(uri.getScheme(), uri.getScheme())
+    return f"{scheme}://{uri.getAuthority() or ''}{uri.getPath()}"
+
+
+def _record_id(page_id: int) -> str:
+    return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, str(page_id))}>"
+
+
+def _record(page: dict, date: str) -> bytes:
     revisit = page["refers_to"] is not None
     payload = b"" if revisit else (page["html"] or "").encode()
     headers = {
         "WARC-Type": "revisit" if revisit else "response",
-        "WARC-Record-ID": f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, str(page['page_id']))}>",
+        "WARC-Record-ID": _record_id(page["page_id"]), "WARC-Date": date,
         "WARC-Target-URI": " ".join((page["url"] or "").split()), "X-Page-ID": page["page_id"],
         "WARC-Payload-Digest": f"sha1:{page['digest']}", "X-Payload-Length": page["payload_bytes"],
-        **({"X-Refers-To-Page-ID": page["refers_to"]} if revisit else {}), "Content-Length": len(payload),
+        **({"WARC-Profile": SAME_PAYLOAD, "WARC-Refers-To": _record_id(page["refers_to"]),
+            "X-Refers-To-Page-ID": page["refers_to"]} if revisit else {}), "Content-Length": len(payload),
     }
     return b"WARC/1.1\r\n" + "".join(f"{k}: {v}\r\n" for k, v in headers.items()).encode() + b"\r\n" + payload + b"\r\n\r\n"
 
@@ -63,11 +79,12 @@ def _parsed(record: bytes) -> tuple[dict[str, str], bytes]:
 def write_bundles(pages: DataFrame, folder: str, least_bytes: int = 1000) -> DataFrame:
     """Write a WARC record per page below `folder` and return the index.
 
-    `pages` needs page_id, url and html. `folder` is a URI of a file system that
-    the executors share. A bundle appears under its name when it is complete,
+    `pages` needs page_id, url and html. `folder` lies in a file system that the
+    executors share. Records are dated with the start of the call. A bundle appears under its name when it is complete,
     so a repeated task leaves no partial one. The index has (page_id, bundle,
     frame, offset, length), offsets being relative to the unpacked frame.
     """
+    folder, date = shared_uri(pages.sparkSession, folder), datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     typed = pages.select("page_id", "url", "html").join(record_types(pages, least_bytes), "page_id").withColumn(
         "html", F.when(F.col("refers_to").isNull(), F.col("html")))
 
@@ -88,7 +105,7 @@ def write_bundles(pages: DataFrame, folder: str, least_bytes: int = 1000) -> Dat
                 if out is None:
                     store.create_dir(root, recursive=True)
                     out = store.open_output_stream(f"{root}/{name}.part")
-                record = _record(page)
+                record = _record(page, date)
                 if held and filled + len(record) > FRAME_BYTES:
                     flush()
                     filled = 0
@@ -113,9 +130,12 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
 
     Returns (page_id, url, record_type, refers_to, payload, payload_bytes,
     payload_digest). A revisit's payload is null; its size and digest are those
-    of the page it refers to. Each frame that holds a wanted record is read once.
+    of the page it refers to. Each frame that holds a wanted record is read once,
+    and a task reads about eight of them.
     """
-    wanted = index.groupBy("bundle", "frame").agg(F.collect_list(F.struct("offset", "length")).alias("records"))
+    folder = shared_uri(index.sparkSession, folder)
+    tasks = -(-index.select("bundle", "frame").distinct().count() // FRAMES_PER_TASK)
+    wanted = index.repartition(max(tasks, 1), "bundle", "frame").groupBy("bundle", "frame").agg(F.collect_list(F.struct("offset", "length")).alias("records"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
@@ -159,5 +179,4 @@ def archive_pages(pages: DataFrame, folder: str | None = None) -> DataFrame:
     page_id are left out; page_id must be unique.
     """
     folder = folder or scratch_path(pages.sparkSession, "web-archive")
-    folder = folder if "://" in folder else f"file://{folder}"
     return read_records(write_bundles(pages.where("page_id is not null"), folder), folder)
