@@ -3,9 +3,10 @@
 Expressions find e-mail addresses, IP addresses, cards and phone numbers. These
 are seeds: the two words before a seed form a lexical pattern, and other tokens
 that look like identifiers may follow the same patterns. Patterns and instances
-form a graph. A pattern's confidence is the mean confidence of the instances
-that follow it; an unknown instance takes the support of its patterns. After a
-few rounds, tokens behind patterns of high confidence count as personal data.
+form a graph. A pattern's confidence is the mean trust in the instances that
+follow it; an unknown instance is trusted as much as its best confident pattern.
+So identifiers found in one round lead to further patterns in the next. In the
+end, tokens behind patterns of high confidence count as personal data.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"
 IP = r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"
 CARD = r"[0-9]([\x20-]?[0-9])+"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-IDENTIFIER = r"[^\x20\x09-\x0D]*[0-9@][^\x20\x09-\x0D]*"
+WORD = r"[^\x20\x09-\x0D]+"
 SPAN = "struct<start:int,rank:int,end:int,kind:string>"
 MARKS = ".,;:!?()[]{}<>\"'"
 
@@ -40,6 +41,24 @@ def _is_card(text: str) -> bool:
     return 12 <= len(digits) <= 19 and _luhn(digits)
 
 
+class Expression:
+    """Leftmost matches of an expression that begins with a run of characters, in linear time.
+
+    A match never starts within a run, as it could then start earlier; only the
+    end of the previous match can cut a run in two. So no run is tried from
+    each of its characters.
+    """
+
+    def __init__(self, pattern: str, run: str):
+        self.here, self.ahead = re.compile(pattern), re.compile(f"(?<!{run}){pattern}")
+
+    def finditer(self, text: str) -> Iterator[re.Match]:
+        at = 0
+        while match := self.here.match(text, at) or self.ahead.search(text, at):
+            yield match
+            at = match.end()
+
+
 CHECKS = (
     lambda m: True,
     lambda m: all(len(part.lstrip("0")) <= 3 and int(part[-4:]) <= 255 for part in m[0].split(".")),
@@ -55,8 +74,8 @@ def occurrences(docs: DataFrame) -> DataFrame:
     (pattern, token, start, end). A token has five or more digits, or an @.
     """
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        expressions = [re.compile(p) for p in (EMAIL, IP, CARD, PHONE)]
-        token_like, marks = re.compile(IDENTIFIER), ("@", None, None, "+")
+        expressions = [Expression(EMAIL, "[A-Za-z0-9._%+-]"), Expression(IP, "[0-9]"), re.compile(CARD), re.compile(PHONE)]
+        any_word, telling, marks = re.compile(WORD), re.compile("[0-9@]"), ("@", None, None, "+")
 
         def pattern_before(text: str, start: int) -> str:
             words = text[max(0, start - 80):start].lower().split()[-2:]
@@ -74,7 +93,9 @@ def occurrences(docs: DataFrame) -> DataFrame:
                 patterns.append([{"pattern": pattern_before(text, s[0]), "token": text[s[0]:s[2]]} for s in own])
                 rest, covered = [], iter(own)
                 span = next(covered, None)
-                for m in token_like.finditer(text):
+                for m in any_word.finditer(text):
+                    if not telling.search(m[0]):
+                        continue
                     while span and span[2] <= m.start():
                         span = next(covered, None)
                     token = m[0].strip(MARKS)
@@ -97,26 +118,26 @@ def occurrences(docs: DataFrame) -> DataFrame:
 
 
 def confident_patterns(found: DataFrame, least: float, support: int, rounds: int) -> DataFrame:
-    """Patterns (pattern) that follow the seeds closely enough to reveal other identifiers.
+    """Patterns (pattern) that follow known identifiers closely enough to reveal others.
 
-    `support` is the least number of different seeds behind a pattern. Each
-    round scores patterns by their instances, then unknown instances by their
-    best pattern.
+    A confident pattern has at least `support` different trusted instances and
+    a mean trust of at least `least`. Seeds are trusted in full; in each round
+    unknown instances take the score of their best confident pattern.
     """
     seeds = found.select(F.explode("seed_patterns").alias("s")).select("s.*", F.lit(1.0).alias("known"))
     others = found.select(F.explode("others").alias("s")).select("s.pattern", "s.token", F.lit(0.0).alias("known"))
-    graph = seeds.union(others).where("pattern != ''").groupBy("pattern", "token").agg(F.max("known").alias("known"))
-    seeded = graph.groupBy("pattern").agg(F.sum("known").alias("seeds")).where(F.col("seeds") >= support)
-    graph = stored(graph.join(seeded.select("pattern"), "pattern"))
-    scores = graph.groupBy("pattern").agg(F.avg("known").alias("score"))
+    graph = stored(seeds.union(others).where("pattern != ''").groupBy("pattern", "token").agg(F.max("known").alias("known")))
+    trust = graph.groupBy("token").agg(F.max("known").alias("trust"))
     for _ in range(rounds):
-        instances = graph.join(scores, "pattern").groupBy("token").agg(
-            F.greatest(F.max("known"), F.max("score")).alias("trust"))
-        scores = graph.join(instances, "token").groupBy("pattern").agg(F.avg("trust").alias("score"))
-    return scores.where(F.col("score") >= least).select("pattern")
+        scores = stored(graph.join(trust, "token").groupBy("pattern").agg(
+            F.avg("trust").alias("score"), F.count_if(F.col("trust") >= least).alias("trusted")).where(
+            (F.col("score") >= least) & (F.col("trusted") >= support)).select("pattern", "score"))
+        trust = graph.join(scores, "pattern", "left").groupBy("token").agg(
+            F.greatest(F.max("known"), F.coalesce(F.max("score"), F.lit(0.0))).alias("trust"))
+    return scores.select("pattern")
 
 
-def find_personal_data(docs: DataFrame, least: float = 0.8, support: int = 5, rounds: int = 2) -> DataFrame:
+def find_personal_data(docs: DataFrame, least: float = 0.8, support: int = 5, rounds: int = 3) -> DataFrame:
     """Spans of personal data in whole texts.
 
     `docs` needs doc_id and text; other columns are ignored. Returns (doc_id,
@@ -154,9 +175,10 @@ def mask_personal_data(docs: DataFrame, spans: DataFrame) -> DataFrame:
             return "".join(parts) + text[at:]
         return texts.combine(found, mask)
 
-    held = spans.where(F.size("spans") > 0).dropDuplicates(["doc_id"]).withColumnRenamed("spans", "_spans")
+    own = "_".join(["spans", *docs.columns])  # longer than any column that the table has
+    held = spans.where(F.size("spans") > 0).dropDuplicates(["doc_id"]).select("doc_id", F.col("spans").alias(own))
     result = join_small(docs, held, "left").withColumn("text", F.when(
-        F.col("_spans").isNotNull(), masked("text", "_spans")).otherwise(F.col("text"))).drop("_spans")
+        F.col(own).isNotNull(), masked("text", own)).otherwise(F.col("text"))).drop(own)
     if "n_chars" in docs.columns:
         result = result.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return result.select(docs.columns)

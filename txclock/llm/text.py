@@ -11,6 +11,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 MULTIPLIER = 0x9E3779B97F4A7C13
 REMEMBERED_WORDS = 500_000
@@ -78,8 +79,10 @@ def as_long(values: np.ndarray) -> np.ndarray:
 def join_small(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
     """Join texts by doc_id with a table that has a row for some of them.
 
-    Up to two million rows go to every executor, so that texts stay where they
-    are; beyond that, both sides meet in a shuffle.
+    Up to two million values go to every executor, so that texts stay where
+    they are; beyond that, both sides meet in a shuffle. A row counts as one
+    value, and so does each element of its lists.
     """
-    few = found.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
+    lists = (F.greatest(F.size(f.name), F.lit(0)) for f in found.schema if isinstance(f.dataType, ArrayType))
+    few = (found.agg(F.sum(sum(lists, F.lit(1)))).first()[0] or 0) <= BROADCAST_ROWS
     return docs.join(F.broadcast(found) if few else found, "doc_id", how)
