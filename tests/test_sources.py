@@ -75,6 +75,23 @@ def test_feed_numbers_exact_and_rejects(spark):
     assert m == {1: (1, 9), 2: (None, None), 3: (None, None), 4: (None, None)}
 
 
+def test_odd_feed_elements_cost_only_themselves(spark):
+    member = '{"transaction_hash":"%s","tx_index":1,"gas_price":123456789012345678901234567890}' % H
+    parsed = _polls(spark, [
+        '{"blocks":["x"]}',
+        '{"blocks":[{"block_number":5,"transactions":[%s,"y"]},7,null,{"block_number":"6"}],"latest_block_number":9}' % member,
+        '{"a":1,"a":2,"blocks":[{"block_number":7,"block_number":8}]}',
+        "{'blocks':[]}", '{"blocks":{}}', '{"blocks":"[]"}', '{"blocks":[],}', '{"blocks":[]} x', '[{"blocks":[]}]', '{"blocks":[]}'])
+    assert [(r.poll_seq, r.block_number) for r in bf.flatten_bundle_blocks(parsed).orderBy("poll_seq", "block_pos").collect()] == [
+        (1, None), (2, 5), (2, None), (2, None), (2, 6), (3, 8)]
+    assert [(t.hash, t.gas_price) for t in bf.flatten_bundle_txs(parsed).collect()] == [(H, Decimal("123456789012345678901234567890")), (None, None)]
+    assert {(r.ref_id, r.item, r.sub_item, r.reason) for r in bf.bundle_feed_rejects(parsed).collect()} == {
+        (1, 0, None, "bad_block_number"), (2, 1, None, "bad_block_number"), (2, 2, None, "bad_block_number"), (2, 0, 1, "bad_hash"),
+        (4, None, None, "unparseable"), (5, None, None, "no_blocks"), (6, None, None, "no_blocks"), (7, None, None, "unparseable"),
+        (8, None, None, "unparseable"), (9, None, None, "no_blocks")}
+    assert {r.poll_seq: r.block_count for r in bf.poll_metrics(parsed).collect() if r.block_count is not None} == {1: 1, 2: 4, 3: 1, 10: 0}
+
+
 def test_legacy_lines(spark):
     lines = ["hash,block_number,tx_index,arrival_time,inclusion_time,delay_ms,arrival_index,inclusion_index",
              "a,b,c,d,e,f,5,0", "a,b,c,d,e,f,5", "a,b,c,d,e,f,5,0,9", "a,b,c,d,e,f,x,1", "",

@@ -9,7 +9,7 @@ silently.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,23 +34,44 @@ FEED_RESPONSE = T.StructType([
     T.StructField(CORRUPT, S),
 ])
 
+# The same shapes with list elements as raw text, so that each can be parsed on its own.
+RAW_BLOCK = T.StructType([*FEED_BLOCK.fields[:-1], T.StructField("transactions", T.ArrayType(S))])
+RAW_RESPONSE = T.StructType([T.StructField("blocks", T.ArrayType(S))])
+
+
+def _block_by_block(response: str) -> Column:
+    """The blocks of a response in which some value is not of its expected shape.
+
+    Spark gives up a whole list for one such element. Here an element that is
+    no object becomes one without values, and the others stay.
+    """
+    def block(text: Column) -> Column:
+        members = F.transform(F.from_json(text, RAW_BLOCK)["transactions"], lambda t: F.from_json(t, FEED_TX))
+        return F.from_json(text, RAW_BLOCK).withField("transactions", members)
+
+    return F.transform(F.from_json(response, RAW_RESPONSE)["blocks"], block)
+
 
 def parse_bundle_polls(polls: DataFrame) -> DataFrame:
     """Polls plus the parsed response ``j`` and the reason it is unusable (or null).
 
     A response is usable when it is strict JSON with an array of blocks. An odd
-    field within it is null and costs nothing else.
+    field within it is null and costs nothing else; of a repeated name the last
+    value counts.
     """
     j = F.from_json("response", FEED_RESPONSE,
                     {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
     parsed = polls.select("poll_seq", "run_id", "polled_at", "response", j.alias("j"))
-    document = F.try_parse_json("response")
+    blocks = F.when(F.col("j")[CORRUPT].isNull(), F.col("j.blocks")).otherwise(_block_by_block("response"))
+    parsed = parsed.withColumn("j", F.struct(blocks.alias("blocks"), "j.latest_block_number"))
+    # the first test refuses repeated names, the second all but objects
+    is_json = F.try_parse_json("response").isNotNull() | F.from_json(
+        "response", "map<string,string>", {"allowSingleQuotes": "false"}).isNotNull()
     # the parser stops at the end of the first value and ignores what follows
     text_after_object = F.col("response").rlike(r"^\s*\{") & ~F.col("response").rlike(r"\}\s*\z")
-    has_blocks = F.try_variant_get(document, "$.blocks", "array<variant>").isNotNull() & F.col("j.blocks").isNotNull()
     reason = (F.when(F.col("response").isNull(), F.lit("null_response"))
-              .when(document.isNull() | text_after_object, F.lit("unparseable"))
-              .when(~F.coalesce(has_blocks, F.lit(False)), F.lit("no_blocks")))
+              .when(~is_json | text_after_object, F.lit("unparseable"))
+              .when(F.col("j.blocks").isNull(), F.lit("no_blocks")))
     return parsed.withColumn("reason", reason).drop("response")
 
 
