@@ -107,7 +107,12 @@ def test_sighting_match_equals_brute_force(spark, data_dir, scratch_dir):
     src = os.path.join(data_dir, "sf0.001")
     log = os.path.join(scratch_dir, "log")
     timing_jobs.build_capture_log(spark, src, log)
-    got = run_sighting_match_stream(spark, log, os.path.join(scratch_dir, "w"))
+    parts = [part.drop("part") for part in (
+        spark.read.parquet(log).withColumn("part", F.pmod(F.hash("seq"), F.lit(4))).where(F.col("part") == k) for k in range(4))]
+    incoming = os.path.join(scratch_dir, "incoming")
+    for part in parts:  # events of a hash lie in any of four batches, and the job stops after each
+        part.coalesce(1).write.mode("append").parquet(incoming)
+        got = run_sighting_match_stream(spark, incoming, os.path.join(scratch_dir, "w"), max_files_per_trigger=1)
     c = Captures(spark, src)
     incl = c.inclusions
     w = Window.partitionBy("run_id", "hash").orderBy("seq", "pos")
