@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,15 +27,17 @@ from pyspark.sql import functions as F
 
 from txclock.llm.components import connected_components
 from txclock.llm.stored import stored
-from txclock.llm.text import WordHashes, as_long, column_bytes, join_small, shingle_set
+from txclock.llm.text import WordHashes, as_long, column_bytes, join_small, row_groups, shingle_set
 
 FREQUENCY_CELLS = 1 << 20
 BLOCK = 256
+COUNTED_TOGETHER = 1 << 18
 
 
 def _sets(batch: pa.RecordBatch, words: WordHashes, width: int) -> Iterator[np.ndarray]:
-    for text in column_bytes(batch, "text"):
-        yield shingle_set(words.of(text.lower().split()), width)
+    for part in row_groups(batch):
+        for text in column_bytes(part, "text"):
+            yield shingle_set(words.of(text.lower().split()), width)
 
 
 def frequency_classes(docs: DataFrame, width: int) -> np.ndarray:
@@ -46,10 +49,14 @@ def frequency_classes(docs: DataFrame, width: int) -> np.ndarray:
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, counts = WordHashes(), np.zeros(FREQUENCY_CELLS, np.int64)
-        for batch in batches:
-            held = [np.empty(0, np.uint64), *_sets(batch, words, width)]
-            cells = (np.concatenate(held) >> np.uint64(44)).astype(np.int64)
-            counts += np.bincount(cells, minlength=FREQUENCY_CELLS)
+        held, size = [], 0
+        for shingles in chain(chain.from_iterable(_sets(batch, words, width) for batch in batches), [None]):
+            if shingles is not None:
+                held.append((shingles >> np.uint64(44)).astype(np.int32))
+                size += len(shingles)
+            if held and (shingles is None or size >= COUNTED_TOGETHER):
+                counts += np.bincount(np.concatenate(held), minlength=FREQUENCY_CELLS)
+                held, size = [], 0
         cells = np.flatnonzero(counts > 8 + 3 * counts.mean())
         yield pa.RecordBatch.from_pydict({"cell": cells, "n": counts[cells]})
 
@@ -215,7 +222,7 @@ def possible_pairs(pairs: DataFrame, summaries: DataFrame, threshold: float) ->
     A bit that only one set has stands for a shingle that the other lacks.
     """
     def test(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in chain.from_iterable(map(row_groups, batches)):
             keep = []
             for n, m, x, y in zip(*(batch.column(c).to_pylist() for c in ("n", "m", "x", "y")), strict=True):
                 x, y = np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)
@@ -233,7 +240,7 @@ def possible_pairs(pairs: DataFrame, summaries: DataFrame, threshold: float) ->
 def similarities(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Add the shared and joint set size to pairs (a, b); `sets` has (id, shingles)."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in chain.from_iterable(map(row_groups, batches)):
             common, joint = [], []
             for x, y in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist(), strict=True):
                 x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
@@ -260,7 +267,7 @@ def block_links(blocks: DataFrame, threshold_percent: int) -> DataFrame:
         return np.concatenate(held), np.repeat(np.arange(len(held)), sizes), sizes
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in chain.from_iterable(row_groups(x, 1) for x in batches):
             for left, right in zip(batch.column("left").to_pylist(), batch.column("right").to_pylist(), strict=True):
                 (x, of_x, n), (y, of_y, m) = packed(left), packed(right)
                 shared = np.intersect1d(x, y)
@@ -374,7 +381,7 @@ def _needed_sets(docs: DataFrame, summaries: DataFrame, pairs: DataFrame, width:
     """The shingle sets (id, shingles) of all that occur in pairs (a, b), one for each id."""
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordHashes()
-        for batch in batches:
+        for batch in chain.from_iterable(map(row_groups, batches)):
             packed = [s.tobytes() for s in _sets(batch, words, width)]
             keys = np.array([xxhash.xxh3_64_intdigest(s) for s in packed], np.uint64)
             yield pa.RecordBatch.from_arrays([pa.array(as_long(keys)), pa.array(packed, pa.binary())], ["id", "shingles"])

@@ -6,6 +6,8 @@ characters. Texts are handled as UTF-8 bytes, so `bytes.lower` folds A-Z only.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 MULTIPLIER = 0x9E3779B97F4A7C13
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 200_000
 BROADCAST_ROWS = 2_000_000
 
 
@@ -66,6 +68,11 @@ def shingle_set(hashes: np.ndarray, width: int) -> np.ndarray:
     return np.unique(window_hashes(hashes, width))
 
 
+def row_groups(batch: pa.RecordBatch, rows: int = 256) -> Iterator[pa.RecordBatch]:
+    """The batch in pieces of a few rows, so that Python objects exist for one piece at a time."""
+    return (batch.slice(start, rows) for start in range(0, batch.num_rows, rows))
+
+
 def column_bytes(batch: pa.RecordBatch, name: str) -> list[bytes]:
     """The UTF-8 bytes of a text column; null counts as empty."""
     return [x or b"" for x in batch.column(name).cast(pa.binary()).to_pylist()]
