@@ -8,7 +8,7 @@ from txclock.operators.feed import first_poll_blocks, first_poll_members, latest
 from txclock.operators.timing import build_timing
 from txclock.plans.archive_jobs import reorder_grid
 from txclock.schemas import BUNDLE_POLLS
-from txclock.sinks import insert_if_absent, read_stored
+from txclock.sinks import absent_rows, insert_if_absent, read_stored
 from txclock.sources import bundle_feed as bf
 
 
@@ -21,6 +21,14 @@ def test_timing_written_twice_keeps_seven_rows(spark, scratch_dir):
     assert read_stored(spark, path).count() == 7
 
 
+def test_stored_keys_do_not_pass_through_the_driver(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "keyed")
+    insert_if_absent(spark.createDataFrame([("a", 1), (None, 2)], "k string, v int"), path, ["k"])
+    new = absent_rows(spark.createDataFrame([("a", 3), (None, 4), ("b", 5)], "k string, v int"), path, ["k"])
+    assert [tuple(r) for r in new.collect()] == [("b", 5)]
+    assert "Broadcast" not in new._jdf.queryExecution().executedPlan().toString()
+
+
 def _block(n, reward, members):
     txs = ",".join('{"transaction_hash":"%s","tx_index":%d,"bundle_index":0,"block_number":%d}'
                    % (full_hash(m), k, n) for k, m in enumerate(members))

@@ -34,6 +34,19 @@ def read_as(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
+def absent_rows(df: DataFrame, path: str, keys: list[str], fmt: str = "parquet") -> DataFrame:
+    """The rows of ``df`` whose key the table at ``path`` lacks.
+
+    Stored keys grow with the table, so they meet the new rows in a shuffle and
+    never pass through the driver.
+    """
+    spark = df.sparkSession
+    if not path_exists(spark, path):
+        return df
+    stored = spark.read.schema(df.schema).format(fmt).load(path).select(*keys).hint("merge")
+    return df.join(stored, reduce(and_, (df[k].eqNullSafe(stored[k]) for k in keys)), "left_anti")
+
+
 def insert_if_absent(df: DataFrame, path: str, keys: list[str], partition_by: list[str] | None = None,
                      fmt: str = "parquet") -> None:
     """Append the rows of ``df`` whose key is not stored yet.
@@ -41,13 +54,7 @@ def insert_if_absent(df: DataFrame, path: str, keys: list[str], partition_by: li
     ``df`` must already be unique by ``keys``. Keys are compared exactly, so
     normalise them (lower-case hashes) before calling; null equals null.
     """
-    spark = df.sparkSession
-    new = df
-    if path_exists(spark, path):
-        stored = spark.read.schema(df.schema).format(fmt).load(path).select(*keys)
-        same_key = reduce(and_, (df[k].eqNullSafe(stored[k]) for k in keys))
-        new = df.join(stored, same_key, "left_anti")
-    writer = new.write.mode("append").format(fmt)
+    writer = absent_rows(df, path, keys, fmt).write.mode("append").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
