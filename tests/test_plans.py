@@ -62,3 +62,14 @@ def test_timing_scans_the_sightings_once_and_moves_hashes_only(spark, data_dir):
     plan = _plan(captures.arrivals)
     assert len(set(re.findall(r"FileScan[^\n]*mempool_sightings", plan))) == 1
     assert not re.search(r"hashpartitioning\(run_id#\d+, seq#\d+", plan)
+
+
+def test_timing_steps_move_hashes_as_bytes(spark, data_dir):
+    captures = Captures(spark, os.path.join(data_dir, "sf0.01"))
+    for frame in (captures.kept, captures.timing_plan(), captures.bundles(1)):
+        frame.collect()
+        moved = [a for n in _nodes(frame._jdf.queryExecution().executedPlan())
+                 if n.getClass().getSimpleName() == "ShuffleExchangeExec"
+                 for a in re.findall(r"StructField\(hash,(\w+)", n.schema().toString())]
+        assert set(moved) <= {"BinaryType"}
+    assert captures.kept.first()["hash"].startswith("0x")
