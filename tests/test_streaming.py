@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from tests.split_tables import split_by
 from tests.sql_compare import canon
 from txclock.functions import ms_between
+from txclock.functions.hashes import pack_hashes, unpack_hashes
 from txclock.plans import bundle_jobs, timing_jobs
 from txclock.plans.context import Captures
 from txclock.streaming.feed_stream import run_bundle_feed_stream, run_head_changes_stream
 from txclock.streaming.match_stream import run_sighting_match_stream
-from txclock.streaming.timing_stream import run_timing_stream
+from txclock.streaming.timing_stream import HASH_BUCKETS, _hash_bucket, run_timing_stream
 
 FEEDS = ["mempool_sightings", "block_heads", "block_bodies"]
 
@@ -141,3 +142,12 @@ def test_timing_stream_equals_batch_on_dirty_tables(spark, data_dir, scratch_dir
     got = run_timing_stream(spark, parts, os.path.join(scratch_dir, "w"), margin=0, max_files_per_trigger=1)
     want = timing_jobs.timing_table(spark, src, margin=0)
     assert canon(got.collect()) == canon(want.collect())
+
+
+def test_packed_hashes_keep_their_stored_bucket(spark):
+    row = spark.createDataFrame([("0x" + "0a" * 32,)], "hash string")
+    expected = row.select(F.pmod(F.xxhash64("hash"), F.lit(HASH_BUCKETS)).cast("int")).first()[0]
+    packed = pack_hashes(row)
+    assert len(packed.first()["hash"]) == 32
+    assert packed.select(_hash_bucket()).first()[0] == expected
+    assert unpack_hashes(packed).collect() == row.collect()
