@@ -73,3 +73,17 @@ def test_timing_steps_move_hashes_as_bytes(spark, data_dir):
                  for a in re.findall(r"StructField\(hash,(\w+)", n.schema().toString())]
         assert set(moved) <= {"BinaryType"}
     assert captures.kept.first()["hash"].startswith("0x")
+
+
+@pytest.mark.parametrize("job", [bundle_jobs.bundle_within_n], ids=lambda j: j.__name__)
+def test_whole_timing_rows_travel_twice(spark, data_dir, monkeypatch, job):
+    plans = []
+    planned = Captures._packed_timing_plan
+    monkeypatch.setattr(Captures, "_packed_timing_plan", lambda self, **k: plans.append(planned(self, **k)) or plans[-1])
+    job(spark, os.path.join(data_dir, "sf0.01"))
+    for frame in plans:
+        frame.collect()
+        moved = [n for n in _nodes(frame._jdf.queryExecution().executedPlan())
+                 if n.getClass().getSimpleName() == "ShuffleExchangeExec" and "StructField(hash," in n.schema().toString()]
+        assert 0 < len(moved) <= 2
+    assert plans
