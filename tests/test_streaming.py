@@ -12,6 +12,7 @@ from txclock.functions import ms_between
 from txclock.functions.hashes import pack_hashes, unpack_hashes
 from txclock.plans import bundle_jobs, timing_jobs
 from txclock.plans.context import Captures
+from txclock.streaming.common import BatchState
 from txclock.streaming.feed_stream import run_bundle_feed_stream, run_head_changes_stream
 from txclock.streaming.match_stream import run_sighting_match_stream
 from txclock.streaming.timing_stream import HASH_BUCKETS, _hash_bucket, run_timing_stream
@@ -151,3 +152,9 @@ def test_packed_hashes_keep_their_stored_bucket(spark):
     assert len(packed.first()["hash"]) == 32
     assert packed.select(_hash_bucket()).first()[0] == expected
     assert unpack_hashes(packed).collect() == row.collect()
+
+
+def test_state_takes_its_stored_form_where_it_is_written(spark, scratch_dir):
+    rows = pack_hashes(spark.createDataFrame([("0x" + "ab" * 32, 3)], "hash string, bucket int"))
+    BatchState(spark, scratch_dir).write("known", rows, 0, "bucket", unpack_hashes)
+    assert spark.read.parquet(f"{scratch_dir}/known").first()["hash"] == "0x" + "ab" * 32
