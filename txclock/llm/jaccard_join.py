@@ -29,7 +29,7 @@ from txclock.llm.components import connected_components
 from txclock.llm.stored import stored
 from txclock.llm.text import WordHashes, as_long, column_bytes, join_small, row_groups, shingle_set
 
-FREQUENCY_CELLS = 1 << 20
+CELL_BITS = 22
 BLOCK = 256
 COUNTED_TOGETHER = 1 << 18
 
@@ -41,27 +41,30 @@ def _sets(batch: pa.RecordBatch, words: WordHashes, width: int) -> Iterator[np.n
 
 
 def frequency_classes(docs: DataFrame, width: int) -> np.ndarray:
-    """For each of 2^20 hash cells, the binary logarithm of its count of frequent shingles.
+    """For each of 2^22 hash cells, the binary logarithm of its count of frequent shingles.
 
     Any common order of shingles gives a right prefix filter; this one puts
-    frequent shingles last. A task reports the cells that stand out among its
-    own, so little is moved, and the array has 1 MB whatever the corpus holds.
+    frequent shingles last. Passages that many texts share then stay out of the
+    index, where every two of these texts would meet. A task reports the cells
+    that stand out among its own, so little is moved, and the array has 4 MB
+    whatever the corpus holds.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, counts = WordHashes(), np.zeros(FREQUENCY_CELLS, np.int64)
+        words, counts = WordHashes(), np.zeros(1 << CELL_BITS, np.int32)
         held, size = [], 0
         for shingles in chain(chain.from_iterable(_sets(batch, words, width) for batch in batches), [None]):
             if shingles is not None:
-                held.append((shingles >> np.uint64(44)).astype(np.int32))
+                held.append((shingles >> np.uint64(64 - CELL_BITS)).astype(np.int32))
                 size += len(shingles)
             if held and (shingles is None or size >= COUNTED_TOGETHER):
-                counts += np.bincount(np.concatenate(held), minlength=FREQUENCY_CELLS)
+                cells, n = np.unique(np.concatenate(held), return_counts=True)
+                counts[cells] += n.astype(np.int32)
                 held, size = [], 0
-        cells = np.flatnonzero(counts > 8 + 3 * counts.mean())
-        yield pa.RecordBatch.from_pydict({"cell": cells, "n": counts[cells]})
+        cells = np.flatnonzero(counts > 3 + 3 * counts.mean())
+        yield pa.RecordBatch.from_pydict({"cell": cells, "n": counts[cells].astype(np.int64)})
 
     counted = docs.select("text").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
-    classes = np.zeros(FREQUENCY_CELLS, np.uint8)
+    classes = np.zeros(1 << CELL_BITS, np.uint8)
     for row in counted.select("cell", F.log2("n").cast("int").alias("class")).toLocalIterator():
         classes[row["cell"]] = row["class"]
     return classes
@@ -86,7 +89,7 @@ def set_summaries(docs: DataFrame, threshold: float, width: int) -> DataFrame:
                 n, key = len(shingles), xxhash.xxh3_64_intdigest(shingles.tobytes())
                 kept = n - math.ceil(threshold * n - 1e-9) + 1 if n and key not in seen else 0
                 seen.add(key)
-                rank = (order[(shingles >> np.uint64(44)).astype(np.int64)].astype(np.uint64) << np.uint64(56)) | (
+                rank = (order[(shingles >> np.uint64(64 - CELL_BITS)).astype(np.int64)].astype(np.uint64) << np.uint64(56)) | (
                     shingles >> np.uint64(8))
                 sizes.append(n)
                 ids.append(key)
@@ -337,10 +340,14 @@ def similar_documents(docs: DataFrame, threshold_percent: int = 75, width: int =
     links = compared.where(is_link).select("a", "b")
     groups = stored(connected_components(links)).withColumnRenamed("node", "id")
 
-    # the family of a set is that of the head it resembles most
+    # a set follows the head it resembles most, and that one's head if it has one: groups that resemble each other are
+    # one family, so that their members meet in blocks instead of pairs
     closeness = F.col("common") / F.col("joint")
-    families = compared.where(closeness >= family_floor).groupBy("b").agg(
-        F.max(F.struct(closeness.alias("s"), "a"))["a"].alias("family")).withColumnRenamed("b", "id")
+    nearest = stored(compared.where(closeness >= family_floor).groupBy("b").agg(
+        F.max(F.struct(closeness.alias("s"), "a"))["a"].alias("family")).withColumnRenamed("b", "id"))
+    families = nearest.join(nearest.toDF("family", "next"), "family", "left").select("id", F.coalesce("next", "family").alias("family"))
+    heads = families.select("family").distinct().join(families.select(F.col("id").alias("family")), "family", "left_anti")
+    families = stored(families.union(heads.select("family", "family")))
     placed = families.join(groups, "id", "left").select("id", "family", F.coalesce("component", "id").alias("component"))
     placed = stored(placed.join(groups.toDF("family", "main"), "family", "left")
                          .withColumn("waits", F.col("component") != F.coalesce("main", "family")))
