@@ -13,6 +13,7 @@ import math
 from collections import Counter
 from collections.abc import Iterator
 from functools import partial, reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,12 +22,13 @@ from pyspark.sql import functions as F
 
 from txclock.llm.stored import stored
 from txclock.llm.term_blocks import block_terms, document_sums, term_blocks
-from txclock.llm.text import as_long, column_bytes, join_small, scrambled, window_hashes
+from txclock.llm.text import as_long, column_bytes, join_small, row_groups, scrambled, window_hashes
 
 CHARACTERS = 0x110000
 STEADY_CHARACTERS = 200
 HELD_OUT = 3
 CARRIED_NGRAMS = 5_000_000  # 16 bytes each, and as much again at most for contexts
+COUNTED_NGRAMS = 50_000
 
 
 def character_ngrams(text: bytes, order: int) -> tuple[list[bytes], np.ndarray]:
@@ -99,14 +101,25 @@ def log_probabilities(tables: dict[int, tuple[DataFrame, DataFrame]], asked: Dat
     return stored(reduce(DataFrame.unionByName, found))
 
 
+def ngram_counts(batch: pa.RecordBatch, order: int) -> Iterator[pa.RecordBatch]:
+    """(term, n) of a batch of texts; a task holds few texts and little more than 50,000 n-grams as Python objects."""
+    total: Counter[bytes] = Counter()
+
+    def counted() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([t.decode() for t in total], pa.string()), pa.array(map(int, total.values()), pa.int64())], ["term", "n"])
+
+    for text in chain.from_iterable(column_bytes(part, "text") for part in row_groups(batch)):
+        total.update(dict(zip(*(list(x) for x in character_ngrams(text, order)), strict=True)))
+        if len(total) >= COUNTED_NGRAMS:
+            yield counted()
+            total.clear()
+    yield counted()
+
+
 def count_ngrams(docs: DataFrame, order: int) -> DataFrame:
     """(term, n): how often runs of `order` characters occur in the texts."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            total: Counter[bytes] = Counter()
-            for text in column_bytes(batch, "text"):
-                total.update(dict(zip(*(list(x) for x in character_ngrams(text, order)), strict=True)))
-            yield pa.RecordBatch.from_arrays([pa.array([t.decode() for t in total], pa.string()), pa.array(map(int, total.values()), pa.int64())], ["term", "n"])
+        return chain.from_iterable(ngram_counts(batch, order) for batch in batches)
 
     return stored(docs.select("text").mapInArrow(count, "term string, n long").groupBy("term").agg(F.sum("n").alias("n")))
 
@@ -167,7 +180,7 @@ def text_perplexity(docs: DataFrame, order: int, carried_ngrams: int = CARRIED_N
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scored = [_log_p(text, model.value, order) for text in column_bytes(batch, "text")]
+            scored = [_log_p(text, model.value, order) for part in row_groups(batch) for text in column_bytes(part, "text")]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([n for n, _ in scored], pa.int64()),
                                               pa.array([p for _, p in scored], pa.float64())], ["doc_id", "n_chars", "log_p"])
 
