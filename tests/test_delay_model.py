@@ -6,6 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 from txclock.operators.delay_model import FEATURES, fit_and_predict
+from txclock.plans.context import Captures
 from txclock.plans.report_jobs import inclusion_delay_model
 
 
@@ -28,6 +29,30 @@ def test_model_learns_gas_price_signal(spark):
     assert mae < 0.5 * base
 
 
+def test_features_are_computed_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def delay(i):
+        seen.add(1)
+        return float(i % 7 + 1)
+
+    feats = spark.range(500).select(
+        F.lit("r").alias("run_id"), F.concat(F.lit("h"), "id").alias("hash"),
+        F.udf(delay, "double")("id").alias("block_delay"), *[(F.col("id") % 9).cast("double").alias(c) for c in FEATURES],
+        (F.col("id") % 5 == 0).alias("held_out"))
+    out = fit_and_predict(feats, max_iter=2)
+    assert {r["hash"] for r in out.collect()} == {f"h{i}" for i in range(0, 500, 5)}
+    assert seen.value == 500
+
+
+def test_timing_rows_are_the_same_without_inclusion_numbers(spark, data_dir):
+    captures = Captures(spark, os.path.join(data_dir, "sf0.001"))
+    numbered = captures.timing_plan().drop("inclusion_index")
+    plain = captures.timing_plan(number_inclusions=False).drop("inclusion_index")
+    assert numbered.count() > 0
+    assert numbered.exceptAll(plain).isEmpty() and plain.exceptAll(numbered).isEmpty()
+
+
 def test_model_runs_over_captures(spark, data_dir):
     out = inclusion_delay_model(spark, os.path.join(data_dir, "sf0.01"))
     assert set(FEATURES) <= set(out.columns)

@@ -54,5 +54,5 @@ def inclusion_delay_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out public transactions with their block delay and the model's prediction."""
     from txclock.operators.delay_model import delay_features, fit_and_predict
     c = Captures(spark, tables_dir)
-    feats = delay_features(c.timing(), c.heads, c.first_blocks, c.startup_backlog)
+    feats = delay_features(c.timing_plan(number_inclusions=False), c.heads, c.first_blocks, c.startup_backlog, c.few_blocks)
     return fit_and_predict(feats)
