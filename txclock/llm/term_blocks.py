@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -17,15 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txclock.llm.stored import stored
-from txclock.llm.text import column_bytes
-
-
-class TermNumbers(dict):
-    """Numbers terms in the order in which they first occur."""
-
-    def __missing__(self, term):
-        number = self[term] = len(self)
-        return number
+from txclock.llm.text import column_bytes, row_groups
 
 
 def term_blocks(docs: DataFrame, terms_of: Callable, term_type: str) -> DataFrame:
@@ -33,30 +26,31 @@ def term_blocks(docs: DataFrame, terms_of: Callable, term_type: str) -> DataFram
 
     `terms_of(text)` gives a text's terms and either their counts or None for
     one each. `learned` sums a term's counts over the block's documents whose
-    `learn` is true. The result is stored, as several steps read it.
+    `learn` is true. The result is stored, as several steps read it. Terms are
+    Python objects for a few texts at a time; a block's terms are held by Arrow.
     """
-    arrow_type = {"string": pa.string(), "long": pa.int64()}[term_type]
+    arrow_type, held_type = {"string": (pa.string(), pa.binary()), "long": (pa.int64(), pa.int64())}[term_type]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            numbers, held, held_counts, sizes = TermNumbers(), [np.empty(0, np.int32)], [np.empty(0, np.int64)], []
-            learn = batch.column("learn").to_pylist()
-            for text in column_bytes(batch, "text"):
-                terms, counts = terms_of(text)
-                own = np.fromiter(map(numbers.__getitem__, terms), np.int32, len(terms))
-                if counts is None:
-                    own, counts = np.unique(own, return_counts=True)
-                held.append(own)
-                held_counts.append(counts)
-                sizes.append(len(own))
-            own, counts = np.concatenate(held), np.concatenate(held_counts)
-            taken = np.repeat(np.array(learn, bool), sizes)
-            learned = np.bincount(own[taken], weights=counts[taken], minlength=len(numbers)).astype(np.int64)
-            terms = [t.decode() for t in numbers] if term_type == "string" else list(numbers)
+            held, held_counts, sizes = [pa.DictionaryArray.from_arrays(pa.array([], pa.int32()), pa.array([], held_type))], [np.empty(0, np.int32)], []
+            for part in row_groups(batch):
+                found = [terms_of(text) for text in column_bytes(part, "text")]
+                numbered = pa.array(chain.from_iterable(terms for terms, _ in found), held_type).dictionary_encode()
+                texts = np.split(numbered.indices.to_numpy(), np.cumsum([len(terms) for terms, _ in found])[:-1])
+                distinct = [np.unique(own, return_counts=True) if n is None else (own, n) for own, (_, n) in zip(texts, found, strict=True)]
+                held.append(pa.DictionaryArray.from_arrays(np.concatenate([own for own, _ in distinct]), numbered.dictionary))
+                held_counts.append(np.concatenate([n for _, n in distinct]).astype(np.int32))
+                sizes += [len(own) for own, _ in distinct]
+            numbered = pa.chunked_array(held).unify_dictionaries()
+            own, counts, terms = np.concatenate([x.indices.to_numpy() for x in numbered.chunks]), np.concatenate(held_counts), numbered.chunk(0).dictionary
+            taken = np.repeat(batch.column("learn").to_numpy(zero_copy_only=False).astype(bool), sizes)
+            learned = np.bincount(own[taken], weights=counts[taken], minlength=len(terms)).astype(np.int64)
+            whole = [0, len(terms)]
             yield pa.RecordBatch.from_pydict({
-                "doc_ids": pa.array([batch.column("doc_id").to_pylist()], pa.list_(pa.int64())), "learn": [learn], "sizes": [sizes],
-                "own": [zlib.compress(own.tobytes(), 1)], "counts": [zlib.compress(counts.astype(np.int32).tobytes(), 1)],
-                "terms": pa.array([terms], pa.list_(arrow_type)), "learned": [learned]})
+                "doc_ids": pa.array([batch.column("doc_id").to_pylist()], pa.list_(pa.int64())), "learn": [batch.column("learn").to_pylist()],
+                "sizes": [sizes], "own": [zlib.compress(own, 1)], "counts": [zlib.compress(counts, 1)],
+                "terms": pa.ListArray.from_arrays(whole, terms.cast(arrow_type)), "learned": pa.ListArray.from_arrays(whole, learned)})
 
     blocks = docs.select("doc_id", "text", "learn").mapInArrow(
         encode, "doc_ids array<long>, learn array<boolean>, sizes array<long>, own binary, counts binary, "
