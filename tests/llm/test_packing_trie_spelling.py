@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from txclock.llm.prefix_trie import conversation_trie, end_digests
 from txclock.llm.sequence_packing import TokenIds, hilbert_keys, pack_documents
 from txclock.llm.sorted_parts import running, sorted_parts
-from txclock.llm.spelling_variants import group_spellings, text_words
+from txclock.llm.spelling_variants import group_spellings, letter_signature, text_words
 
 TEXTS = [None, "", " ", "one", "one", "two  spaces \n and a line\n", "é" * 3000, "x" * 9000 + " y", "a <|endoftext|> b", "\n" * 9000 + " it's 漢字 12"]
 
@@ -149,3 +149,12 @@ def test_empty_tables_give_empty_results(spark):
     texts = spark.createDataFrame([], "doc_id long, text string")
     turns = spark.createDataFrame([], "conv_id long, turn int, role string, text string")
     assert all(frame.count() == 0 for frame in (pack_documents(texts), group_spellings(text_words(texts)), *conversation_trie(turns)))
+
+
+def test_one_edit_changes_two_signature_bits_at_most():
+    rng = random.Random(5)
+    for _ in range(2000):
+        word = "".join(rng.choices("abcdeéèÿ", k=rng.randint(7, 14)))
+        at, letter = rng.randrange(len(word)), rng.choice("abcxyzü")
+        for edited in (word[:at] + word[at + 1:], word[:at] + letter + word[at:], word[:at] + letter + word[at + 1:]):
+            assert ((letter_signature(word) ^ letter_signature(edited)) % 2**64).bit_count() <= 2

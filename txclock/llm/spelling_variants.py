@@ -76,6 +76,18 @@ def variable_grams(word: str, frequent: dict[str, int]) -> list[tuple[str, int,
     return [(gram, at, at in choice[1:]) for gram, at in grams]
 
 
+def letter_signature(word: str) -> int:
+    """64 bits for a word's letters, whatever their order. One edit changes two of them at most.
+
+    A letter's first, second and further occurrences have bits of their own.
+    """
+    bits, times = 0, {}
+    for letter in map(ord, word):
+        times[letter] = k = times.get(letter, -1) + 1
+        bits |= 1 << ((letter + 29 * k) & 63)
+    return bits - (bits >> 63 << 64)
+
+
 def near_words(words: DataFrame) -> DataFrame:
     """Pairs (word, n, near, near_n) of words that one insertion, deletion or replacement turns into each other.
 
@@ -89,23 +101,26 @@ def near_words(words: DataFrame) -> DataFrame:
             grams = [[dict(zip(("gram", "at", "chosen"), g, strict=True)) for g in variable_grams(w, frequent.value)]
                      for w in batch.column("word").to_pylist()]
             kind = pa.list_(pa.struct([("gram", pa.string()), ("at", pa.int32()), ("chosen", pa.bool_())]))
-            yield pa.RecordBatch.from_arrays([batch.column("word"), batch.column("n"), pa.array(grams, kind)], ["word", "n", "grams"])
+            letters = pa.array(map(letter_signature, batch.column("word").to_pylist()), pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column("word"), batch.column("n"), letters, pa.array(grams, kind)], ["word", "n", "letters", "grams"])
 
     index = stored(words.select("word", "n").mapInArrow(
-        decompose, "word string, n long, grams array<struct<gram: string, at: int, chosen: boolean>>"))
+        decompose, "word string, n long, letters long, grams array<struct<gram: string, at: int, chosen: boolean>>"))
 
     def key(at: Column, size: Column) -> Column:
         return F.xxhash64("g.gram", at, size).alias("key")
 
-    listed = index.select("word", "n", F.explode("grams").alias("g")).select(
-        key(F.col("g.at"), F.length("word")), F.col("word").alias("near"), F.col("n").alias("near_n"))
+    listed = index.select("word", "n", "letters", F.explode("grams").alias("g")).select(
+        key(F.col("g.at"), F.length("word")), F.col("word").alias("near"), F.col("n").alias("near_n"), F.col("letters").alias("near_letters"))
     # the other word is as long, or longer by one character before or after the gram
     shifts = F.array(*(F.struct(F.lit(a).alias("at"), F.lit(b).alias("size")) for a, b in ((0, 0), (0, 1), (1, 1))))
-    sought = index.select("word", "n", F.explode(F.filter("grams", lambda g: g["chosen"])).alias("g")).select(
-        "word", "n", "g", F.explode(shifts).alias("s")).select(
-        key(F.col("g.at") + F.col("s.at"), F.length("word") + F.col("s.size")), "word", "n")
+    sought = index.select("word", "n", "letters", F.explode(F.filter("grams", lambda g: g["chosen"])).alias("g")).select(
+        "word", "n", "letters", "g", F.explode(shifts).alias("s")).select(
+        key(F.col("g.at") + F.col("s.at"), F.length("word") + F.col("s.size")), "word", "n", "letters")
+    # most words found differ in many letters, which is cheap to see
+    alike = F.bit_count(F.col("letters").bitwiseXOR(F.col("near_letters"))) <= 2
     one_edit = (F.levenshtein("word", "near", 1) == 1) & ((F.length("word") < F.length("near")) | (F.col("word") < F.col("near")))
-    pairs = stored(sought.join(listed, "key").where(one_edit).select("word", "n", "near", "near_n").distinct())
+    pairs = stored(sought.join(listed, "key").where(alike & one_edit).select("word", "n", "near", "near_n").distinct())
     return pairs.union(pairs.select("near", "near_n", "word", "n"))
 
 
