@@ -78,15 +78,19 @@ def document_sums(blocks: DataFrame, values: DataFrame) -> DataFrame:
             for k in range(batch.num_rows):
                 own, counts = (np.frombuffer(zlib.decompress(batch.column(c)[k].as_py()), np.int32) for c in ("own", "counts"))
                 sizes, rows = batch.column("sizes")[k].values.to_numpy(), batch.column("found")[k].values
-                of = np.repeat(np.arange(len(sizes)), sizes)
-                sums = [np.bincount(of, weights=counts, minlength=len(sizes)).astype(np.int64)]
-                for name in names:
-                    table = np.zeros(int(own.max(initial=-1)) + 1)
-                    if rows is not None:
+                tables = [np.zeros(int(own.max(initial=-1)) + 1) for _ in names]
+                if rows is not None:
+                    for table, name in zip(tables, names, strict=True):
                         table[rows.field("pos").to_numpy()] = rows.field(name).to_numpy()
-                    sums.append(np.bincount(of, weights=table[own] * counts, minlength=len(sizes)))
+                # few documents at a time, as there is a number for each of their terms
+                sums, bounds = np.zeros((1 + len(names), len(sizes))), np.append(0, np.cumsum(sizes))
+                for start in range(0, len(sizes), 256):
+                    some = sizes[start:start + 256]
+                    part, of = slice(bounds[start], bounds[start + len(some)]), np.repeat(np.arange(len(some)), some)
+                    for total, weights in zip(sums, chain([counts[part]], (table[own[part]] * counts[part] for table in tables)), strict=True):
+                        total[start:start + len(some)] = np.bincount(of, weights=weights, minlength=len(some))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_ids")[k].values, batch.column("learn")[k].values, *map(pa.array, sums)],
+                    [batch.column("doc_ids")[k].values, batch.column("learn")[k].values, pa.array(sums[0].astype(np.int64)), *map(pa.array, sums[1:])],
                     ["doc_id", "learn", "n_terms", *names])
 
     return (blocks.select("block", "doc_ids", "learn", "sizes", "own", "counts").join(found, "block", "left")
